@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions.time import (duration_minutes, parse_trip_time,
@@ -90,8 +91,8 @@ def bike_checks(raw: DataFrame) -> DataFrame:
             .withColumn("__too_long", any_too_long(BIKE_TEXT)))
 
 
-def bike_rows(raw: DataFrame, index: spatial.GridIndex) -> Split:
-    """Raw bike rows -> landing rows (times, rounded duration, start and end zone)."""
+def bike_timed_rows(raw: DataFrame) -> Split:
+    """Raw bike rows -> landing rows without zones (times and rounded duration)."""
     checked = bike_checks(raw)
     ok = checked.filter(~F.col("__bad_time") & ~F.col("__too_long"))
     timed = ok.select(
@@ -101,12 +102,18 @@ def bike_rows(raw: DataFrame, index: spatial.GridIndex) -> Split:
         duration_minutes(F.col("__start"), F.col("__end")).alias("duration"),
         "start_station_name", "start_station_id", "end_station_name", "end_station_id",
         "start_lat", "start_lng", "end_lat", "end_lng", "member_casual")
-    zoned = spatial.assign_trip_zones(spread(timed), index)
-    landed = zoned.select(*[f.name for f in schemas.LANDING_BIKE.fields])
     bad = checked.filter(F.col("__bad_time") | F.col("__too_long")).select(
         *raw.columns,
         F.when(F.col("__bad_time"), F.lit("bad_time")).otherwise(F.lit("text_too_long")).alias("rule"))
-    return Split(landed, bad)
+    return Split(timed, bad)
+
+
+def bike_rows(raw: DataFrame, index: spatial.GridIndex) -> Split:
+    """Raw bike rows -> landing rows (times, rounded duration, start and end zone)."""
+    timed = bike_timed_rows(raw)
+    zoned = spatial.assign_trip_zones(spread(timed.landed), index)
+    landed = zoned.select(*[f.name for f in schemas.LANDING_BIKE.fields])
+    return Split(landed, timed.quarantined)
 
 
 def land_bike(wh: Warehouse, raw: DataFrame, index: spatial.GridIndex,
@@ -130,7 +137,6 @@ def taxi_rows(raw: DataFrame) -> DataFrame:
     with_duration = raw.withColumn(
         "duration", duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")))
     no_id = schemas.LANDING_TAXI.fields[1:]
-    from pyspark.sql import types as T
     return conform_by_name(with_duration, T.StructType(no_id))
 
 
