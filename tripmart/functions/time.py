@@ -77,3 +77,9 @@ def nan_to_null(c: Column | str) -> Column:
     """NaN doubles become NULL so that averages and integer casts stay defined."""
     c = _col(c)
     return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def hour_of(ts: Column | str) -> Column:
+    """Wall-clock time truncated to the hour, as ``timestamp_ntz``; no time zone applies."""
+    text = F.substring(_col(ts).cast("string"), 1, 13)
+    return F.concat(text, F.lit(":00:00")).try_cast("timestamp_ntz")
