@@ -33,9 +33,21 @@ def parse_trip_time_seconds(text: Column | str) -> Column:
                   F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time, read field by field so
+    that no session time zone (and no daylight-saving gap) enters the arithmetic."""
+    ts = _col(ts)
+    days = F.unix_date(ts.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    tod = (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+           + (seconds * 1_000_000).cast("long"))
+    return days * 86_400_000_000 + tod
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """Signed wall-clock microseconds from start to end."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Signed wall-clock microseconds from start to end (01:50 to 03:10 is 80 minutes
+    even on the night the clocks change)."""
+    return wall_micros(end) - wall_micros(start)
 
 
 def round_micros_to_tenth_minutes(micros: Column) -> Column:

@@ -27,6 +27,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType, missing_ok: bool = True) -> DataFrame:
+    """``df`` reduced to ``schema`` (see ``conform_columns``)."""
+    return df.select(*conform_columns(df, schema, missing_ok))
+
+
+def conform_columns(df: DataFrame, schema: T.StructType, missing_ok: bool = True) -> list[Column]:
     """Select ``schema``'s columns from ``df`` by case-insensitive name, cast to the declared
     types. Doubles lose NaN (it becomes NULL) before any integer cast; columns absent from
     ``df`` become NULL when ``missing_ok``."""
@@ -49,7 +54,7 @@ def conform(df: DataFrame, schema: T.StructType, missing_ok: bool = True) -> Dat
             c = F.timestamp_add("MICROSECOND", F.unix_micros(c),
                                 F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
         cols.append(c.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
