@@ -75,3 +75,8 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_weather(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "weather_daily"), schemas.RAW_WEATHER)
+
+
+def scan_taxi_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The taxi trip Parquet files with declared column types, names matched ignoring case."""
+    return read_taxi_trips(spark, folder)
