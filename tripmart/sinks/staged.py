@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    # Station names carry significant leading and trailing spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
