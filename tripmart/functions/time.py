@@ -70,6 +70,15 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return (tenths / F.lit(10.0)).cast("double")
 
 
+def with_duration_minutes(df, start: Column | str, end: Column | str, out: str = "duration"):
+    """Adds ``out`` = ``duration_minutes(start, end)``, computing the microsecond count once
+    in its own projection so the rounding refers to it instead of repeating it."""
+    tmp = f"__{out}_micros"
+    with_micros = df.withColumn(tmp, elapsed_micros(start, end))
+    tenths = round_micros_to_tenth_minutes(F.col(tmp))
+    return with_micros.withColumn(out, (tenths / F.lit(10.0)).cast("double")).drop(tmp)
+
+
 def minutes_exact(start: Column | str, end: Column | str) -> Column:
     """(end - start) in minutes, unrounded."""
     return elapsed_micros(start, end) / F.lit(60_000_000.0)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
-from tripmart.functions.time import (duration_minutes, parse_trip_time,
-                                     parse_trip_time_seconds, parse_weather_date)
+from tripmart.functions.time import (parse_trip_time, parse_trip_time_seconds,
+                                     parse_weather_date, with_duration_minutes)
 from tripmart.operators import spatial
 from tripmart.operators.rows import any_too_long, spread, with_row_ids, too_long
 from tripmart.sinks.warehouse import Warehouse, conform_by_name
@@ -95,11 +95,12 @@ def bike_timed_rows(raw: DataFrame) -> Split:
     """Raw bike rows -> landing rows without zones (times and rounded duration)."""
     checked = bike_checks(raw)
     ok = checked.filter(~F.col("__bad_time") & ~F.col("__too_long"))
+    ok = with_duration_minutes(ok, F.col("__start"), F.col("__end"), "duration")
     timed = ok.select(
         "ride_id", "rideable_type",
         parse_trip_time_seconds(F.col("started_at")).alias("started_at"),
         parse_trip_time_seconds(F.col("ended_at")).alias("ended_at"),
-        duration_minutes(F.col("__start"), F.col("__end")).alias("duration"),
+        "duration",
         "start_station_name", "start_station_id", "end_station_name", "end_station_id",
         "start_lat", "start_lng", "end_lat", "end_lng", "member_casual")
     bad = checked.filter(F.col("__bad_time") | F.col("__too_long")).select(
@@ -134,8 +135,8 @@ def taxi_rows(raw: DataFrame) -> DataFrame:
     """Raw taxi rows -> landing columns without the id; duration added, types declared.
 
     Source columns are matched by name ignoring case; an unknown source column fails."""
-    with_duration = raw.withColumn(
-        "duration", duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")))
+    with_duration = with_duration_minutes(
+        raw, F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"), "duration")
     no_id = schemas.LANDING_TAXI.fields[1:]
     return conform_by_name(with_duration, T.StructType(no_id))
 

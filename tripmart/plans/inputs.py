@@ -20,6 +20,7 @@ from tripmart import schemas
 from tripmart.jobs import landing
 from tripmart.operators import spatial
 from tripmart.operators.rows import with_row_ids
+from tripmart.session import checkpoint_root
 from tripmart.sources import raw
 
 _INDEXES: dict[tuple[int, str], spatial.GridIndex] = {}
@@ -64,8 +65,13 @@ class Inputs:
 
     @cached_property
     def bike(self) -> DataFrame:
-        """Landed bike rows (times, duration, zones), repeats kept."""
-        return self.bike_split.landed
+        """Landed bike rows (times, duration, zones), repeats kept.
+
+        Materialised once (checkpointed to the shared checkpoint folder), as the landing
+        table would be: analyses refer to these rows several times, and each reference
+        would otherwise repeat the polygon tests."""
+        checkpoint_root(self.spark)
+        return self.bike_split.landed.checkpoint(eager=True)
 
     @cached_property
     def bike_timed(self) -> DataFrame:
