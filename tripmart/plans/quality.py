@@ -169,6 +169,31 @@ def oversize_text_values(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for unknown_taxi_zones.
+UNKNOWN_TAXI_ZONES_SQL = """
+WITH ids AS (
+    SELECT 'pickup' AS role, CAST(PULocationID AS BIGINT) AS location_id FROM taxi_trips
+    UNION ALL
+    SELECT 'dropoff', CAST(DOLocationID AS BIGINT) FROM taxi_trips
+)
+SELECT role, location_id, COUNT(*) AS trips
+FROM ids
+WHERE location_id IS NOT NULL
+  AND location_id NOT IN (SELECT LocationID FROM taxi_zones)
+GROUP BY role, location_id
+"""
+
+# Reference SQL for weather_date_conflicts.
+WEATHER_DATE_CONFLICTS_SQL = """
+WITH w AS (SELECT try_strptime(DATE, '%m/%d/%Y')::DATE AS date, AWND, PRCP, TAVG FROM weather_daily)
+SELECT date, COUNT(*) AS rows, COUNT(DISTINCT (AWND, PRCP, TAVG)) AS distinct_rows
+FROM w
+WHERE date IS NOT NULL
+GROUP BY date
+HAVING COUNT(*) > 1
+"""
+
+
 def unknown_taxi_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Taxi trips per role and zone id that has no shape in the zone map."""
     i = load(spark, folder)

@@ -75,6 +75,29 @@ def approx_distinct_stations_per_zone(spark: SparkSession, folder: str) -> DataF
         F.count(F.lit(1)).alias("trips"))
 
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for taxi_od_matrix.
+TAXI_OD_MATRIX_SQL = """
+SELECT CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       COUNT(*) AS trips,
+       AVG(CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END) AS avg_fare,
+       AVG(CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END) AS avg_distance,
+       SUM(CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END) AS revenue
+FROM taxi_trips
+GROUP BY 1, 2
+"""
+
+# Reference SQL for taxi_fare_per_minute_by_zone.
+TAXI_FARE_PER_MINUTE_SQL = """
+SELECT CAST(PULocationID AS BIGINT) AS PULocationID,
+       SUM(fare_amount) / (SUM(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0)
+           AS fare_per_minute,
+       COUNT(*) AS trips
+FROM taxi_trips
+WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND fare_amount > 0
+GROUP BY 1
+"""
+
+
 def taxi_od_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean fare, mean distance and revenue per pick-up and drop-off zone pair."""
     i = load(spark, folder)

@@ -31,19 +31,58 @@ BOM = "\ufeff"
 
 # Weather CSV -------------------------------------------------------------------------------
 
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files under ``path`` (a file, folder or glob) grouped by their header line, byte-order
+    mark removed. Reads only the first line of each file, through the cluster's file system
+    client on the driver."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    found = fs.globStatus(root) or []
+    files: list[str] = []
+    for status in found:
+        if status.isDirectory():
+            files += [str(s.getPath().toString()) for s in fs.listStatus(status.getPath())
+                      if s.isFile() and s.getPath().getName().endswith(".csv")]
+        else:
+            files.append(str(status.getPath().toString()))
+    groups: dict[str, list[str]] = {}
+    for name in sorted(files):
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(name))
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            line = reader.readLine()
+        finally:
+            stream.close()
+        if line is None:
+            continue
+        groups.setdefault(line.replace(BOM, "").strip(), []).append(name)
+    return groups
+
+
 def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily weather CSV files (one or many, header row, any column order, optional
-    byte-order mark) as (DATE text, AWND, PRCP, TAVG doubles); empty fields are NULL."""
-    df = spark.read.option("header", "true").option("encoding", "UTF-8").csv(path)
-    by_name = {c.replace(BOM, "").strip().upper(): c for c in df.columns}
-    missing = [f.name for f in schemas.RAW_WEATHER.fields if f.name.upper() not in by_name]
-    if missing:
-        raise ValueError(f"weather CSV lacks columns {missing}")
-    cols = []
-    for f in schemas.RAW_WEATHER.fields:
-        c = F.col(f"`{by_name[f.name.upper()]}`")
-        cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
-    return df.select(*cols)
+    byte-order mark) as (DATE text, AWND, PRCP, TAVG doubles); empty fields are NULL.
+
+    Spark applies one header to every file of a scan, so files are grouped by their own
+    header line and each group is scanned separately; the groups are few."""
+    out = None
+    for _, group in sorted(csv_headers(spark, path).items()):
+        df = spark.read.option("header", "true").option("encoding", "UTF-8").csv(group)
+        by_name = {c.replace(BOM, "").strip().upper(): c for c in df.columns}
+        missing = [f.name for f in schemas.RAW_WEATHER.fields if f.name.upper() not in by_name]
+        if missing:
+            raise ValueError(f"weather CSV lacks columns {missing}")
+        cols = []
+        for f in schemas.RAW_WEATHER.fields:
+            c = F.col(f"`{by_name[f.name.upper()]}`")
+            cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
+        part = df.select(*cols)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], schemas.RAW_WEATHER)
+    return out
 
 
 # CSV members of ZIP archives ----------------------------------------------------------------
@@ -124,13 +163,18 @@ def _read_dbf(data: bytes) -> list[dict]:
         off = 1
         row = {}
         for name, kind, length, decimals in fields:
-            text = rec[off:off + length].decode("utf-8").rstrip("\x00")
+            cell = rec[off:off + length]
             off += length
             if kind in "NF":
-                t = text.strip()
+                t = cell.decode("ascii").strip(" \x00")
                 row[name] = None if not t else (float(t) if decimals or "." in t else int(t))
+            elif b"\x00" in cell:
+                # NUL padding marks where the value ends, so its own spaces are kept.
+                text = cell.split(b"\x00", 1)[0].decode("utf-8")
+                row[name] = text if text.strip() else None
             else:
-                row[name] = text.rstrip(" ") if text.strip() else None
+                text = cell.decode("utf-8").rstrip(" ")
+                row[name] = text or None
         rows.append(row)
     return rows
 
