@@ -8,11 +8,8 @@ from tripmart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tripmart-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    root = tempfile.mkdtemp(prefix="tripmart-tests-")
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": root})
     yield session
 
 

@@ -233,15 +233,8 @@ def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     taxi = landing.taxi_rows(i.raw_taxi).filter(_month_filter(F.col("tpep_pickup_datetime"), month))
     taxi = with_row_ids(taxi, "yellowtaxi_trip_id", base).select(
         *[f.name for f in schemas.LANDING_TAXI.fields], tag)
-    mode_conf = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(mode_conf, None)
-    spark.conf.set(mode_conf, "dynamic")
-    try:
-        for df, table in ((weather, "weather"), (bike, "citibike"), (taxi, "yellow_taxi")):
-            wh.overwrite(df, "landing", table, partition_by=["source_month"])
-    finally:
-        if old is not None:
-            spark.conf.set(mode_conf, old)
+    for df, table in ((weather, "weather"), (bike, "citibike"), (taxi, "yellow_taxi")):
+        wh.overwrite(df, "landing", table, partition_by=["source_month"], only_written=True)
     counts = []
     for table in ("weather", "citibike", "yellow_taxi"):
         counts.append(wh.read("landing", table).filter(F.col("source_month") == month)

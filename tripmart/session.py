@@ -4,12 +4,12 @@ Jobs never rely on the caller's session time zone: every timestamp is a wall-clo
 ``timestamp_ntz`` value. Scratch output (stages, checkpoints, streaming progress) goes
 under the folder named by ``spark.checkpoint.dir`` so that it lives on shared storage
 on a cluster; only when the session names none (a laptop or a test) is a local
-temporary folder created and registered.
+temporary folder created.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -20,7 +20,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
@@ -42,15 +41,18 @@ def build_session(master: str = "local[*]", app_name: str = "tripmart",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session that runs in one process may leave it unset and gets a temporary folder.
+    On a cluster that folder would exist on one machine only, so there the setting is
+    required and its absence raises ``ValueError``."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripmart-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -66,8 +68,3 @@ def is_local_path(path: str) -> bool:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

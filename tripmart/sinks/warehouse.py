@@ -54,8 +54,11 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, namespace: str, table: str,
-                  partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+                  partition_by: list[str] | None = None, only_written: bool = False) -> None:
+        """Replaces the table, or with ``only_written`` just the partitions ``df`` has
+        rows for. The mode is set on the write, whatever the session's default is."""
+        writer = df.write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if only_written else "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
