@@ -49,9 +49,10 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         np.add.at(near, np.minimum(hits + 1, len(whole)), -1)
         return None, whole[np.cumsum(near)[:len(whole)] > 0]
 
-    empty = F.lit(None).cast("array<binary>").alias("found")
-    blocks = _found_twice(texts.select("owner", "text", empty), anchors, buckets)
-    windows = _found_twice(texts.join(blocks, "owner").select("owner", "text", "found"), extended, buckets)
+    empty = F.lit(None).cast("array<binary>")
+    blocks = _found_twice(texts.withColumn("found", empty), anchors, buckets)
+    # The key is not needed here, but with it both joins share one shuffle of the texts.
+    windows = _found_twice(texts.join(blocks, "owner"), extended, buckets)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +87,7 @@ def _found_twice(texts: DataFrame, hashes_of: Callable, buckets: int) -> DataFra
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted, owned, owners, size = [], [], [], 0
         for batch in batches:
-            for owner, text, found in zip(*batch.columns, strict=True):
+            for owner, text, found in zip(*(batch.column(c) for c in ("owner", "text", "found")), strict=True):
                 words = _word_hashes(text.as_py().encode().split())
                 seen, own = hashes_of(words, _numbers(found))
                 counted.append(own if seen is None else seen)
