@@ -30,6 +30,8 @@ class Models:
     def __init__(self, counts: pd.DataFrame):
         """``counts``: lang, run, n for all runs of ``ORDER`` characters."""
         self.languages = sorted(counts["lang"].unique())
+        if not self.languages:
+            return
         number = counts["lang"].map({x: i for i, x in enumerate(self.languages)}).to_numpy()
         run, n = counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy().astype(float)
         longest = [(run[number == i], n[number == i]) for i in range(len(self.languages))]
