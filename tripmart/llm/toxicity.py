@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.text import stored
+
 #: The most labelled texts to learn from.
 MOST_TEXTS = 20_000
 #: Words compressed together.
@@ -80,15 +82,19 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return Dictionaries("", "")
-    counts = (rows.mapInPandas(pieces, "piece string, toxic boolean, n long").groupBy("piece")
-              .agg(F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("a"),
-                   F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("b"))
-              .where(F.col("a") + F.col("b") >= EXPLAINS).toPandas())
-    typical = _typical(counts, size[True], size[False])
+    toxic_n, ordinary_n = size[True], size[False]
+    counts = stored(rows.mapInPandas(pieces, "piece string, toxic boolean, n long").groupBy("piece")
+                    .agg(F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("a"),
+                         F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("b")), "pieces")
+    telling = F.col("a") * ordinary_n > MORE_OFTEN * toxic_n * F.col("b")
+    common = (counts.where(F.endswith("piece", F.lit(" ")) & ~telling).orderBy(F.desc("b"), F.desc("piece"))
+              .limit(DICTIONARY_BYTES // 4).select("piece").toPandas())
+    telling = counts.where(telling & (F.col("a") >= EXPLAINS)).toPandas()
+    typical = _typical(telling, toxic_n, ordinary_n)
     order = {piece: i for i, piece in enumerate(typical)}
     inside = F.pandas_udf(lambda texts: pd.Series([sorted(order[p] for p in _pieces(t) if p in order) for t in texts]), "array<int>")
     held = [set(r[0]) for r in rows.where("toxic").select(inside("text")).collect()]
-    model = Dictionaries(_common(counts), _explaining(typical, held))
+    model = Dictionaries("".join(reversed(common["piece"].tolist()))[-DICTIONARY_BYTES:], _explaining(typical, held))
     saved = F.pandas_udf(lambda texts: pd.Series([model.saved(t) for t in texts]), "long")
     seen = rows.select(saved("text").alias("saved"), "toxic").toPandas()
     model.calibrate(seen["saved"].to_numpy(), seen["toxic"].to_numpy())
@@ -107,20 +113,13 @@ def _pieces(text: str) -> set[str]:
     return {f" {w}"[:n + 1] for w in words for n in BEGINNINGS if len(w) >= n} | {f" {w} " for w in words}
 
 
-def _common(counts: pd.DataFrame) -> str:
-    """The most widespread words of ordinary texts, the commonest last."""
-    words = counts[counts["piece"].str.endswith(" ")].sort_values(["b", "piece"], ascending=False)["piece"]
-    return "".join(reversed(words.head(DICTIONARY_BYTES).tolist()))[-DICTIONARY_BYTES:]
-
-
 def _typical(counts: pd.DataFrame, toxic: int, ordinary: int) -> list[str]:
     """The pieces found in too many toxic texts for chance, the most telling first."""
     a, b = counts["a"].to_numpy(float), counts["b"].to_numpy(float)
     every = (a + b) / (toxic + ordinary)
     ratio = _likelihood(a, toxic, a / toxic) + _likelihood(b, ordinary, b / ordinary) - _likelihood(
         a, toxic, every) - _likelihood(b, ordinary, every)
-    found = counts.assign(ratio=ratio.round(6), length=-counts["piece"].str.len())[
-        (ratio >= TYPICAL) & (a / toxic > MORE_OFTEN * b / ordinary)]
+    found = counts.assign(ratio=ratio.round(6), length=-counts["piece"].str.len())[ratio >= TYPICAL]
     return found.sort_values(["ratio", "length", "piece"], ascending=[False, True, True])["piece"].tolist()
 
 
