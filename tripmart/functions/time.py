@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted trip time text: 'yyyy-MM-dd HH:mm:ss' with an optional fraction of a second.
-TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 MICROS_PER_TENTH_MINUTE = 6_000_000
 

@@ -219,7 +219,8 @@ def _month_filter(c, month: str):
 def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     """Lands one calendar month into tables partitioned by ``source_month``, replacing
     only that month's partitions (dynamic partition overwrite). Ids restart from a
-    month-derived base, so a rerun writes the same rows with the same ids."""
+    month-derived base, so a rerun writes the same rows with the same ids. Rejected bike
+    rows go to the month's quarantine if their start names it or names no month at all."""
     spark = wh.spark
     i = load(spark, folder)
     base = int(month.replace("-", "")) * 10_000_000_000
@@ -228,7 +229,11 @@ def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     weather = weather.filter(_month_filter(F.col("date"), month))
     weather = with_row_ids(weather, "weather_id", base).select(
         *[f.name for f in schemas.LANDING_WEATHER.fields], tag)
-    bike = landing.bike_rows(i.raw_bike, i.index).landed.filter(
+    split = landing.bike_rows(i.raw_bike, i.index)
+    named = F.regexp_extract("started_at", r"^\d{4}-\d{2}(?=-)", 0)
+    rejected = split.quarantined.filter(F.coalesce(named, F.lit("")).isin(month, "")).select("*", tag)
+    wh.overwrite(rejected, "quarantine", "citibike", partition_by=["source_month"], only_written=True)
+    bike = split.landed.filter(
         _month_filter(F.col("started_at"), month)).select("*", tag)
     taxi = landing.taxi_rows(i.raw_taxi).filter(_month_filter(F.col("tpep_pickup_datetime"), month))
     taxi = with_row_ids(taxi, "yellowtaxi_trip_id", base).select(
@@ -266,17 +271,19 @@ def head_rows(spark: SparkSession, folder: str, n: int = 2000) -> DataFrame:
 
 
 def upsert_into(wh: Warehouse, source: DataFrame, table: str, schema: T.StructType,
-                key: str, order: list[str]) -> DataFrame:
+                key: str, order: list[str], newer_wins: bool = False) -> DataFrame:
     """Merges ``source`` into ``table`` keyed by ``key``: per key the row with the largest
-    ``order`` values (then the largest whole row) wins. Existing and new rows are reduced
+    ``order`` values (then the largest whole row) wins, with ``newer_wins`` only among the
+    rows of the newest load. Existing and new rows are reduced
     with one aggregation (partial per partition), the result is checkpointed to cut the
     read of the old version, then written over it. Rerunning with the same source leaves
     the same table."""
     target = wh.read_or_empty("merge", table, schema)
     cols = [f.name for f in schema.fields]
     rest = [c for c in cols if c != key and c not in order]
-    both = target.unionByName(source.select(*cols))
-    best = both.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("v"))
+    both = target.withColumn("__new", F.lit(False)).unionByName(
+        source.select(*cols, F.lit(newer_wins).alias("__new")))
+    best = both.groupBy(key).agg(F.max(F.struct("__new", *order, *rest)).alias("v"))
     merged = best.select(key, *[F.col(f"v.{c}").alias(c) for c in order + rest]).select(*cols)
     merged = merged.checkpoint(eager=True)
     wh.overwrite(merged, "merge", table)
@@ -294,7 +301,8 @@ def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Landed weather merged by date: a day reported again takes the later report."""
     wh = scratch_warehouse(spark, "upsert-weather")
     i = load(spark, folder)
-    return upsert_into(wh, i.weather, "weather", schemas.LANDING_WEATHER, "date", ["weather_id"])
+    return upsert_into(wh, i.weather, "weather", schemas.LANDING_WEATHER, "date", ["weather_id"],
+                       newer_wins=True)
 
 
 JDBC_TYPES = {

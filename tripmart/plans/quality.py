@@ -16,6 +16,8 @@ from tripmart.functions import geo
 from tripmart.functions.time import elapsed_micros
 from tripmart.jobs.landing import bike_checks
 from tripmart.plans.inputs import load
+from tripmart.session import scratch_path
+from tripmart.sinks.warehouse import Warehouse
 
 DAY_MICROS = 24 * 3600 * 1_000_000
 
@@ -46,8 +48,11 @@ def _explode_rules(df: DataFrame, rules: list[str], keep: list[str]) -> DataFram
 
 def validate_bike_trips(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (raw bike row, failed rule); only bad_time and text_too_long keep a
-    row from landing, the rest flag suspect values."""
+    row from landing, the rest flag suspect values. The rows that cannot land are also
+    written whole to a quarantine table under the shared checkpoint folder."""
     i = load(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "validate-bike"))
+    wh.overwrite(bike_quarantine(i.raw_bike), "quarantine", "citibike")
     return _explode_rules(bike_rule_flags(i.raw_bike), BIKE_RULES, ["ride_id"])
 
 

@@ -261,16 +261,17 @@ def taxi_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     A hierarchical shrinkage estimator fitted with aggregations: the mean of a cell is
     pulled towards the mean of its pick-up zone at that hour, which is pulled towards the
     city-wide mean for the hour, each with weight ``SHRINK`` pseudo-trips. Routes with
-    few taxi trips thus get a stable estimate to set against bike durations. Trips with
-    no positive duration, over three hours, or outside the weather record are left out."""
+    few taxi trips thus get a stable estimate to set against bike durations. Every trip
+    with a positive duration counts; days without a rain reading are a band of their own."""
     i = load(spark, folder)
-    t = i.taxi.filter((F.col("duration") > 0) & (F.col("duration") <= 180))
+    t = i.taxi.filter(F.col("duration") > 0)
     w = i.weather.groupBy("date").agg(F.max("PRCP").alias("prcp"))
-    t = t.withColumn("date", F.to_date("tpep_pickup_datetime")).join(w, "date", "inner")
+    t = t.withColumn("date", F.to_date("tpep_pickup_datetime")).join(w, "date", "left")
     cells = t.select(F.col("PULocationID").alias("start_locationid"),
                      F.col("DOLocationID").alias("end_locationid"),
                      F.hour("tpep_pickup_datetime").alias("hour"),
-                     F.when(F.col("prcp") > 0, "wet").otherwise("dry").alias("band"), "duration")
+                     F.when(F.col("prcp") > 0, "wet").when(F.col("prcp").isNotNull(), "dry")
+                     .otherwise("unknown").alias("band"), "duration")
     hour = cells.groupBy("hour", "band").agg(F.sum("duration").alias("hs"), F.count(F.lit(1)).alias("hn"))
     zone = cells.groupBy("start_locationid", "hour", "band").agg(
         F.sum("duration").alias("zs"), F.count(F.lit(1)).alias("zn"))

@@ -107,7 +107,8 @@ def _zip_csv_batches(batches: Iterator[pa.RecordBatch], pattern: str,
                         convert_options=pacsv.ConvertOptions(
                             column_types={n: (pa.float64() if n in doubles else pa.string())
                                           for n in names},
-                            strings_can_be_null=True, quoted_strings_can_be_null=False))
+                            null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False),
+                        parse_options=pacsv.ParseOptions(newlines_in_values=True))
                     by_lower = {c.lower(): c for c in table.column_names}
                     arrays = []
                     for n in names:

@@ -66,7 +66,11 @@ def read_bike_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, table_path(folder, "taxi_trips"), schemas.RAW_TAXI)
+    """Taxi trips with declared types. Columns that the schema does not know stay too, so
+    that a load into a table without them fails instead of losing them."""
+    df = spark.read.parquet(table_path(folder, "taxi_trips"))
+    known = {f.name.lower() for f in schemas.RAW_TAXI.fields}
+    return df.select(*conform_columns(df, schemas.RAW_TAXI), *[f"`{c}`" for c in df.columns if c.lower() not in known])
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,4 +83,4 @@ def read_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_taxi_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The taxi trip Parquet files with declared column types, names matched ignoring case."""
-    return read_taxi_trips(spark, folder)
+    return read_table(spark, table_path(folder, "taxi_trips"), schemas.RAW_TAXI)
