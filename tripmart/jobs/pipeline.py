@@ -22,6 +22,7 @@ from tripmart.plans import pairs
 from tripmart.plans.inputs import load
 from tripmart.session import scratch_path
 from tripmart.sinks import staged
+from tripmart.sinks.changes import BATCH, current_rows
 from tripmart.sinks.warehouse import Warehouse, conform_by_name, conform_by_position
 from tripmart.sources import raw
 
@@ -273,21 +274,20 @@ def head_rows(spark: SparkSession, folder: str, n: int = 2000) -> DataFrame:
 def upsert_into(wh: Warehouse, source: DataFrame, table: str, schema: T.StructType,
                 key: str, order: list[str], newer_wins: bool = False) -> DataFrame:
     """Merges ``source`` into ``table`` keyed by ``key``: per key the row with the largest
-    ``order`` values (then the largest whole row) wins, with ``newer_wins`` only among the
-    rows of the newest load. Existing and new rows are reduced
-    with one aggregation (partial per partition), the result is checkpointed to cut the
-    read of the old version, then written over it. Rerunning with the same source leaves
-    the same table."""
-    target = wh.read_or_empty("merge", table, schema)
-    cols = [f.name for f in schema.fields]
-    rest = [c for c in cols if c != key and c not in order]
-    both = target.withColumn("__new", F.lit(False)).unionByName(
-        source.select(*cols, F.lit(newer_wins).alias("__new")))
-    best = both.groupBy(key).agg(F.max(F.struct("__new", *order, *rest)).alias("v"))
-    merged = best.select(key, *[F.col(f"v.{c}").alias(c) for c in order + rest]).select(*cols)
-    merged = merged.checkpoint(eager=True)
-    wh.overwrite(merged, "merge", table)
-    return wh.read("merge", table, schema)
+    ``order`` values (then the largest whole row) wins, with ``newer_wins`` the best row of
+    the newest load. Only rows that change the table are written, beside the older ones, so
+    a stop midway loses nothing and merging the same source again changes nothing."""
+    columns = [f.name for f in schema.fields]
+    version = F.struct(*order, *[c for c in columns if c != key and c not in order])
+    stored = current_rows(wh, "merge", table, schema, [key]).select(key, version.alias("old"))
+    both = stored.unionByName(source.select(key, version.alias("new")), allowMissingColumns=True)
+    best = both.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    wins = ~F.col("new").eqNullSafe(F.col("old")) if newer_wins else F.col("new") > F.col("old")
+    changed = best.filter(F.col("new").isNotNull() & (F.col("old").isNull() | wins)).select(
+        *[F.col(c) if c == key else F.col(f"new.{c}").alias(c) for c in columns])
+    batch = F.lit(wh.next_id("merge", table, BATCH)).cast("long")
+    wh.append(changed.withColumn(BATCH, batch), "merge", table, partition_by=[BATCH])
+    return current_rows(wh, "merge", table, schema, [key])
 
 
 def upsert_bike_trips(spark: SparkSession, folder: str) -> DataFrame:
