@@ -1,5 +1,6 @@
 """Loads that run again, get corrections, or meet columns and rows they must reject."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tripmart.jobs import landing, pipeline
 from tripmart.session import scratch_path
 from tripmart.sinks.warehouse import UnknownColumnError, Warehouse
 from tripmart.sources import raw
+from tripmart.streaming import jobs as streams
 
 
 def test_time_with_line_break_is_rejected(spark):
@@ -18,11 +20,28 @@ def test_time_with_line_break_is_rejected(spark):
 
 def test_taxi_file_with_unknown_column_loads_nothing(spark, small, tmp_path):
     taxi = spark.read.parquet(raw.table_path(small, "taxi_trips")).limit(20)
-    taxi.withColumn("surprise", F.lit(1)).write.parquet(raw.table_path(str(tmp_path), "taxi_trips"))
+    pq.write_table(taxi.withColumn("surprise", F.lit(1)).toArrow(), raw.table_path(str(tmp_path), "taxi_trips"))
     wh = Warehouse(spark, scratch_path(spark, "unknown-column"))
     with pytest.raises(UnknownColumnError):
         landing.land_taxi(wh, raw.read_taxi_trips(spark, str(tmp_path)))
     assert not wh.exists("landing", "yellow_taxi")
+    paths = streams.stream_paths(spark, "unknown-column")
+    with pytest.raises(UnknownColumnError):
+        streams.start_taxi_ingest(spark, str(tmp_path), paths)
+    assert not paths.warehouse.exists("landing", "yellow_taxi")
+
+
+def test_months_stored_with_other_types_read_alike(spark, small, tmp_path):
+    taxi = spark.read.parquet(raw.table_path(small, "taxi_trips"))
+    path = raw.table_path(str(tmp_path), "taxi_trips")
+    other = taxi.withColumn("passenger_count", F.col("passenger_count").cast("long")).withColumn(
+        "PULocationID", F.col("PULocationID").cast("double")).withColumnRenamed("Airport_fee", "airport_fee")
+    taxi.write.parquet(path)
+    other.write.mode("append").parquet(path)
+    got, once = raw.scan_taxi_parquet(spark, str(tmp_path)), raw.scan_taxi_parquet(spark, small)
+    assert got.schema == once.schema
+    assert got.exceptAll(once.unionAll(once)).count() == 0
+    assert got.count() == 2 * once.count()
 
 
 def test_weather_correction_replaces_the_stored_day(spark):

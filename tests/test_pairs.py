@@ -73,6 +73,19 @@ def test_salting_does_not_change_the_fact(example):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
+def test_hot_route_is_cut_on_both_sides(spark):
+    # Made-up trips: one route with 300 bike and 500 taxi trips, a third of all bikes.
+    bikes = spark.range(900).selectExpr(
+        "date'2023-02-01' time_id", "1L weather_id", "string(id) ride_id",
+        "int(if(id < 300, 1, id)) start_locationid", "2 end_locationid", "1d duration")
+    taxis = spark.range(500).selectExpr("id yellowtaxi_trip_id", "1 start_locationid", "2 end_locationid", "1d duration")
+    b, t = pairs._salted(bikes, taxis, 1000)
+    cells = b.join(t, [*pairs.ROUTE, "salt"]).groupBy("salt").count()
+    assert cells.agg(F.sum("count")).first()[0] == 300 * 500
+    assert cells.agg(F.max("count")).first()[0] < 3000
+    assert b.count() + t.count() < 15_000  # 75,600 if only one side were cut
+
+
 def test_repeated_weather_date_counts_twice(spark, example):
     b, t, w = example
     w2 = w.unionByName(spark.createDataFrame([(3, dt.date(2023, 2, 1), 1.0, 0.0, 1.0)], schemas.LANDING_WEATHER))

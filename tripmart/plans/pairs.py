@@ -19,9 +19,9 @@ minute, so the sums are exact integers (``DECIMAL(38,0)``) and the result does n
 depend on summation order.
 
 ``trip_fact`` materialises the pairs themselves when the rows are wanted. Busy routes
-are salted: a route whose pair count exceeds ``PAIRS_PER_TASK`` is split into k
-buckets on its larger side while the smaller side is replicated k times, so no task
-produces more than about ``PAIRS_PER_TASK`` rows however skewed the routes are.
+are salted: the pairs of a route with more than ``PAIRS_PER_TASK`` are cut into a grid of
+bike buckets by taxi buckets, so no task produces more than about ``PAIRS_PER_TASK`` rows
+and each trip is copied only along one side of the grid.
 """
 
 from __future__ import annotations
@@ -119,17 +119,18 @@ def route_avg_duration_diff(bike: DataFrame, taxi: DataFrame, weather: DataFrame
 # The pairs themselves ------------------------------------------------------------------
 
 def _salted(bikes: DataFrame, taxis: DataFrame, pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Adds a ``salt`` column to both sides so that each (route, salt) yields at most
-    about ``pairs_per_task`` pairs: the larger side is hashed into k buckets, the
-    smaller side is copied to each bucket."""
+    """Adds a ``salt`` column to both sides so that each (route, salt) yields about
+    ``pairs_per_task`` pairs at most. A hot route's bikes are hashed into ``rows`` buckets and
+    its taxis into ``cols``, near squares of the grid where both sides are large; a bike is
+    copied to the cells of its row, a taxi to those of its column."""
     bcount = bikes.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("m"))
     tcount = taxis.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n"))
-    plan = (bcount.join(tcount, ROUTE, "inner")
+    m, n = F.col("m").cast("double"), F.col("n").cast("double")
+    edge = F.lit(pairs_per_task ** 0.5)
+    plan = (bcount.join(tcount, ROUTE, "inner").filter(m * n > pairs_per_task)
             .select(*ROUTE,
-                    F.greatest(F.lit(1), F.ceil(F.col("m") * F.col("n") / F.lit(pairs_per_task)))
-                    .cast("int").alias("k"),
-                    (F.col("m") >= F.col("n")).alias("split_bikes"))
-            .filter(F.col("k") > 1))
+                    F.ceil(m / F.greatest(edge, pairs_per_task / n)).alias("rows"),
+                    F.ceil(n / F.greatest(edge, pairs_per_task / m)).alias("cols")))
     # One row per route with more pairs than one task should make; a route table is
     # bounded by the square of the zone count, and its size is checked before it is
     # shipped whole to every task.
@@ -137,19 +138,14 @@ def _salted(bikes: DataFrame, taxis: DataFrame, pairs_per_task: int) -> tuple[Da
     hot_rows = hot.count()
     side = F.broadcast(hot) if hot_rows <= SMALL_TABLE_ROWS else hot
 
-    def salt(df: DataFrame, split_flag: Column, key: Column) -> DataFrame:
-        j = df.join(side, ROUTE, "left")
-        k = F.coalesce(F.col("k"), F.lit(1))
-        split = F.coalesce(split_flag, F.lit(True))
-        bucket = F.pmod(F.xxhash64(key), k.cast("long")).cast("int")
-        salts = F.when(split, F.array(bucket)).otherwise(F.sequence(F.lit(0), k - 1))
-        return j.withColumn("salt", F.explode(salts)).drop("k", "split_flag", "split_bikes")
-
-    b = salt(bikes, F.col("split_bikes"),
-             F.concat_ws("|", F.col("ride_id"), F.col("time_id").cast("string"),
-                         F.col("weather_id").cast("string"), F.col("duration").cast("string")))
-    t = salt(taxis, ~F.col("split_bikes"), F.col("yellowtaxi_trip_id").cast("string"))
-    return b, t
+    rows, cols = (F.coalesce(c, F.lit(1)).cast("long") for c in ("rows", "cols"))
+    ride = F.pmod(F.xxhash64("ride_id", "time_id", "weather_id", "duration"), rows)
+    taxi = F.pmod(F.xxhash64("yellowtaxi_trip_id"), cols)
+    along_row = F.sequence(ride * cols, ride * cols + cols - 1)
+    along_column = F.sequence(taxi, taxi + (rows - 1) * cols, cols)
+    b = bikes.join(side, ROUTE, "left").withColumn("salt", F.explode(along_row))
+    t = taxis.join(side, ROUTE, "left").withColumn("salt", F.explode(along_column))
+    return b.drop("rows", "cols"), t.drop("rows", "cols")
 
 
 def trip_fact(bike: DataFrame, taxi: DataFrame, weather: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.plans import pairs
 from tripmart.plans.inputs import load
+from tripmart.plans.maps import zone_adjacency
 
 ROUTE = pairs.ROUTE
 
@@ -108,6 +109,36 @@ def route_gap_by_rideable_type(spark: SparkSession, folder: str) -> DataFrame:
     return _by_bike_attribute(spark, folder, "rideable_type")
 
 
+def route_gap_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean bike-minus-taxi difference per route and hour of day at which the bike starts."""
+    i = load(spark, folder)
+    bike = i.bike.withColumn("hour", F.hour("started_at"))
+    s = pairs.pair_stats(bike, i.taxi, i.weather, keys=["hour"], extra=["hour"])
+    return _gap(s, [*_route_cols(), "hour"])
+
+
+def neighbourhood_route_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean bike-minus-taxi difference between every two zones taken with the zones next to
+    them, so that routes with few trips of their own get a figure too."""
+    i = load(spark, folder)
+    zones = i.raw_zones.filter(F.col("LocationID").isNotNull()).select("LocationID", "LocationID").toDF("zone", "member")
+    next_to = zone_adjacency(spark, folder).select("zone_a", "zone_b")
+    # At most one row per pair of touching zones of the map, which is fixed in size.
+    around = zones.union(next_to).union(next_to.select("zone_b", "zone_a")).distinct().checkpoint()
+    s = pairs.pair_stats(i.bike, i.taxi, i.weather)
+    start = around.toDF("from_zone", "start_locationid")
+    end = around.toDF("to_zone", "end_locationid")
+    near = s.join(F.broadcast(start), "start_locationid").join(F.broadcast(end), "end_locationid")
+    own = (F.col("from_zone") == F.col("start_locationid")) & (F.col("to_zone") == F.col("end_locationid"))
+    g = near.groupBy("from_zone", "to_zone").agg(
+        F.sum("diff_tenths").alias("t"), F.sum("diff_rows").alias("d"), F.sum("fact_rows").alias("near"),
+        F.sum(F.when(own, F.col("fact_rows")).otherwise(0)).alias("own"))
+    return g.select(F.col("from_zone").cast("int").alias("start_locationid"),
+                    F.col("to_zone").cast("int").alias("end_locationid"),
+                    pairs.mean_diff(F.col("t"), F.col("d")).alias("avg_duration_diff"),
+                    F.col("near").cast("long").alias("neighbourhood_rows"), F.col("own").cast("long").alias("own_rows"))
+
+
 def zone_gap_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Origin zones ranked (dense) by how much slower bikes are than taxis from there."""
     i = load(spark, folder)

@@ -161,6 +161,30 @@ def station_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("ends", F.lit(0)).cast("long").alias("ends"))
 
 
+def station_rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes taken and returned per station and hour, the net number taken since midnight and
+    its peak: the bikes a station lacks if it starts the day empty."""
+    return rebalancing_need(load(spark, folder).bike_timed)
+
+
+def rebalancing_need(rides: DataFrame) -> DataFrame:
+    """``station_rebalancing_need`` over landed rides. A ride reported twice takes its bike
+    once, and returns it at the latest end reported."""
+    taken = rides.select("ride_id", F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"),
+                         F.lit(1).alias("taken"), F.lit(0).alias("returned")).distinct()
+    ends = rides.select("ride_id", F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"),
+                        F.lit(0).alias("taken"), F.lit(1).alias("returned")).distinct()
+    last = F.max("at").over(Window.partitionBy("ride_id"))
+    returned = ends.withColumn("last", last).filter("at = last").drop("last")
+    hours = (taken.union(returned).filter(F.col("station_id").isNotNull())
+             .groupBy(F.to_date("at").alias("date"), F.hour("at").alias("hour"), "station_id")
+             .agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned")))
+    day = Window.partitionBy("station_id", "date")  # at most 24 rows
+    net = F.sum(F.col("taken") - F.col("returned")).over(day.orderBy("hour"))
+    return hours.withColumn("net_taken", net).withColumn(
+        "day_need", F.greatest(F.max("net_taken").over(day), F.lit(0).cast("long")))
+
+
 def taxi_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Taxi rows whose distance and time imply over 100 mph, or no positive time."""
     i = load(spark, folder)

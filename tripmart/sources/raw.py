@@ -7,6 +7,9 @@ Parquet column pruning applies to every downstream query.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,12 +68,34 @@ def read_bike_trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "bike_trips"), schemas.RAW_BIKE)
 
 
+def unknown_columns(df: DataFrame, schema: T.StructType) -> list[str]:
+    known = {f.name.lower() for f in schema.fields}
+    return [c for c in df.columns if c.lower() not in known]
+
+
+def read_each_type(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files whose stored types may differ, with ``schema``'s types; columns it does
+    not know stay. Spark compares the files' schemas in a job of its own; only if they
+    conflict is each file's footer read here, and files stored alike are scanned together."""
+    merged = spark.read.option("mergeSchema", "true")
+    try:
+        groups = [merged.parquet(path)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        alike: dict[str, list[str]] = {}
+        for file in sorted(spark.read.parquet(path).inputFiles()):
+            alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+        groups = [spark.read.parquet(*files) for files in alike.values()]
+    parts = [df.select(*conform_columns(df, schema), *[f"`{c}`" for c in unknown_columns(df, schema)])
+             for df in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Taxi trips with declared types. Columns that the schema does not know stay too, so
     that a load into a table without them fails instead of losing them."""
-    df = spark.read.parquet(table_path(folder, "taxi_trips"))
-    known = {f.name.lower() for f in schemas.RAW_TAXI.fields}
-    return df.select(*conform_columns(df, schemas.RAW_TAXI), *[f"`{c}`" for c in df.columns if c.lower() not in known])
+    return read_each_type(spark, table_path(folder, "taxi_trips"), schemas.RAW_TAXI)
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +108,4 @@ def read_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_taxi_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The taxi trip Parquet files with declared column types, names matched ignoring case."""
-    return read_table(spark, table_path(folder, "taxi_trips"), schemas.RAW_TAXI)
+    return read_taxi_trips(spark, folder).select(*schemas.RAW_TAXI.names)
