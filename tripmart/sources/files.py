@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
+from tripmart.functions.time import nan_to_null
 
 BOM = "\ufeff"
 
+# CSV files of a folder in any case, compressed ones too, but no hidden files.
+CSV_NAME = re.compile(r"^[^._].*\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
-# Weather CSV -------------------------------------------------------------------------------
+
+# CSV -------------------------------------------------------------------------------
 
 def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Files under ``path`` (a file, folder or glob) grouped by their header line, byte-order
@@ -44,12 +48,15 @@ def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     for status in found:
         if status.isDirectory():
             files += [str(s.getPath().toString()) for s in fs.listStatus(status.getPath())
-                      if s.isFile() and s.getPath().getName().endswith(".csv")]
+                      if s.isFile() and CSV_NAME.search(s.getPath().getName())]
         else:
             files.append(str(status.getPath().toString()))
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
     groups: dict[str, list[str]] = {}
     for name in sorted(files):
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(name))
+        file = jvm.org.apache.hadoop.fs.Path(name)
+        codec = codecs.getCodec(file)
+        stream = fs.open(file) if codec is None else codec.createInputStream(fs.open(file))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
             line = reader.readLine()
@@ -85,6 +92,26 @@ def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+def scan_bike_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bike trip CSV files (header row, any column order, plain or compressed) with all text
+    exactly as written; an empty text and a NaN coordinate become NULL, and a coordinate that
+    is no number fails the read. Values may hold line breaks, so each file is one task."""
+    out = spark.createDataFrame([], schemas.RAW_BIKE)
+    for _, group in sorted(csv_headers(spark, path).items()):
+        df = spark.read.options(header=True, encoding="UTF-8", escape='"', multiLine=True).csv(group)
+        by_name = {c.replace(BOM, "").strip().lower(): c for c in df.columns}
+        missing = [n for n in schemas.RAW_BIKE.names if n.lower() not in by_name]
+        if missing:
+            raise ValueError(f"bike CSV lacks columns {missing}")
+        cols = []
+        for f in schemas.RAW_BIKE.fields:
+            c = F.nullif(F.col(f"`{by_name[f.name.lower()]}`"), F.lit(""))
+            number = isinstance(f.dataType, T.DoubleType)
+            cols.append((nan_to_null(c.cast("double")) if number else c).alias(f.name))
+        out = out.unionByName(df.select(*cols))
+    return out
+
+
 # CSV members of ZIP archives ----------------------------------------------------------------
 
 def _zip_csv_batches(batches: Iterator[pa.RecordBatch], pattern: str,
