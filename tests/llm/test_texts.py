@@ -109,6 +109,22 @@ def test_language_of_held_out_texts(spark):
     assert (nothing.lang, nothing.score) == ("und", 0.0)
 
 
+def test_models_beyond_memory_keep_rare_languages(spark):
+    rng = random.Random(4)
+    # Made-up words: a common language of few letters, a rare one of many characters.
+    scripts = {"en": [chr(97 + i) for i in range(9)], "de": [chr(97 + i) for i in range(5, 16)], "zh": [chr(0x4E00 + i) for i in range(300)]}
+    text = lambda lang, n: " ".join("".join(rng.choices(scripts[lang], k=4)) for _ in range(n))
+    known = spark.createDataFrame([(text(x, 60), x) for x, n in (("en", 60), ("de", 50), ("zh", 3)) for _ in range(n)], "text string, lang string")
+    rows = [(i, text(x, 30)) for i, x in enumerate(["en", "de", "zh"] * 3)] + [(9, None), (10, "12"), (11, "жшщ " * 50)]
+    rows += [(12, rows[2][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held, tables = ([r.language for r in with_language(docs, learn_languages(known, **most)).orderBy("doc_id").collect()]
+                    for most in ({}, {"most_held": 0}))
+    assert [r.lang for r in tables[:10]] == ["en", "de", "zh"] * 3 + ["und"]
+    assert [(r.lang, r.accepted) for r in tables] == [(r.lang, r.accepted) for r in held]
+    assert [r.score for r in tables] == pytest.approx([r.score for r in held], abs=1e-3)
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in ("ba", "ko", "li", "mu", "ne") for b in ("rin", "sat", "tol", "ved")]

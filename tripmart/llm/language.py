@@ -7,13 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.text import stored
+
 #: Characters in the longest runs that the models know; each takes 16 bits of a number.
 ORDER = 4
-#: The most runs that models hold over all languages; beyond it the rarest go.
-MOST_RUNS = 2_000_000
+#: Runs times languages up to which models are held in memory; larger ones stay tables.
+MOST_HELD = 8_000_000
 #: Characters scored at once.
 PIECE = 1 << 18
 UNKNOWN = "und"
@@ -83,12 +85,8 @@ class Models:
         """For each language the cross-entropy from which a text is rejected: three quarters of
         the way from the language's own texts to those of the others (one alone: evenly drawn
         characters), which leaves room for quotations."""
-        own = np.zeros((len(longest), len(longest)))
-        for i, (runs, n) in enumerate(longest):
-            own[i] = -(self._score(runs) * n[:, None]).sum(0) / n.sum()
-        even = np.log(len(self.runs[0][0]) + 1)
-        others = [np.delete(own[:, i], i).min(initial=even) for i in range(len(longest))]
-        self.limits = (np.diag(own) + 3 * np.array(others)) / 4
+        own = np.array([-(self._score(runs) * n[:, None]).sum(0) / n.sum() for runs, n in longest])
+        self.limits = _limits(own, len(self.runs[0][0]))
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability among the models, and whether the text fits it."""
@@ -98,10 +96,60 @@ class Models:
         total = np.zeros(len(self.languages))
         for start in range(0, len(runs), PIECE):
             total += self._score(runs[start:start + PIECE]).sum(0, dtype=float)
-        best = int(total.argmax())
-        slack = 3 / np.sqrt(len(runs))  # short texts stray further from the mean
-        return (self.languages[best], float(1 / np.exp(total - total[best]).sum()),
-                bool(-total[best] / len(runs) <= self.limits[best] + slack))
+        return _decided(self.languages, self.limits, total, len(runs))
+
+
+class ModelTables:
+    """The same models as tables, for any number of runs.
+
+    The probability of a run's last character is what the run itself keeps, plus the share
+    that its context leaves to shorter runs times the probability by the run without its
+    first character. Each length has one table of kept parts by run and one of shares by
+    context, both with a map from language number to value.
+    """
+
+    def __init__(self, counts: DataFrame, languages: list[str]):
+        """``counts``: lang, run, n for all runs of ``ORDER`` characters."""
+        self.languages = languages
+        numbers = counts.sparkSession.createDataFrame(list(enumerate(languages)), "number int, lang string")
+        longest = level = counts.join(F.broadcast(numbers), "lang").select("number", "run", "n")
+        self.levels: list[tuple[DataFrame, DataFrame]] = []
+        for length in range(ORDER, 0, -1):
+            if length < ORDER:  # a shorter run counts once for each character seen before it
+                level = stored(level.groupBy("number", _end("run", length).alias("run")).agg(F.count("*").alias("n")), "runs")
+            ones, twos = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+            discounts = level.groupBy("number").agg(
+                F.least(F.lit(0.95), F.greatest(F.lit(0.05), ones / F.greatest(F.lit(1), ones + 2 * twos))).alias("discount"))
+            contexts = (level.groupBy("number", _context("run").alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+                        .join(F.broadcast(discounts), "number"))
+            kept = level.withColumn("context", _context("run")).join(contexts, ["number", "context"])
+            self.levels.insert(0, (
+                stored(_by_language(kept, "run", (F.col("n") - F.col("discount")) / F.col("total"), "kept"), "kept"),
+                stored(_by_language(contexts, "context", F.col("discount") * F.col("kinds") / F.col("total"), "share"), "shares")))
+        self.characters = self.levels[0][0].count()
+        own = {r.number: -np.array(r.means) for r in self.means(longest, "number").collect()}
+        self.limits = _limits(np.array([own[i] for i in range(len(languages))]), self.characters)
+
+    def means(self, counts: DataFrame, key: str) -> DataFrame:
+        """For each ``key`` of a table with ``run`` and ``n`` the array ``means``: the mean
+        log-probability of its characters in every language."""
+        scores = stored(self._probabilities(counts.select("run").distinct(), ORDER), "scores")
+        sums = [F.sum(F.col("n") * F.log(F.col("p")[i])) / F.sum("n") for i in range(len(self.languages))]
+        return counts.join(scores, "run").groupBy(key).agg(F.array(*sums).alias("means"))
+
+    def _probabilities(self, runs: DataFrame, length: int) -> DataFrame:
+        """``runs``, which are distinct, with the array ``p``. So no join has more rows for one
+        key than there are characters."""
+        kept, shares = self.levels[length - 1]
+        found = (runs.withColumn("context", _context("run")).withColumn("end", _end("run", length - 1))
+                 .join(kept, "run", "left").join(shares, "context", "left"))
+        if length == 1:
+            found = found.withColumn("shorter", F.array_repeat(F.lit(1 / (self.characters + 1)), len(self.languages)))
+        else:
+            ends = runs.select(_end("run", length - 1).alias("run")).distinct()
+            found = found.join(self._probabilities(ends, length - 1).toDF("end", "shorter"), "end")
+        return found.select("run", F.transform("shorter", lambda p, i: F.coalesce(F.col("kept")[i], F.lit(0.0))
+                                               + F.coalesce(F.col("share")[i], F.lit(1.0)) * p).alias("p"))
 
 
 LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
@@ -125,41 +173,94 @@ def text_runs(text: str | None) -> np.ndarray:
     return runs
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Models:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most_held: int = MOST_HELD) -> Models | ModelTables:
     """Models from all texts of ``labelled`` whose language is known.
 
-    Every text is counted, in whole; tasks send sums. Rows with a null language or text,
-    or without letters, teach nothing; no row at all gives models that know no language.
+    Every text is counted, in whole, and every run is kept: in memory if runs times languages
+    are at most ``most_held``, else in tables. Rows with a null language or text, or without
+    letters, teach nothing; no row at all gives models that know no language.
     """
+    known = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), text)
+    counts = stored(_run_counts(known).groupBy("lang", "run").agg(F.sum("n").alias("n")), "runs")
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    if counts.select("run").distinct().count() * len(languages) > most_held:
+        return ModelTables(counts, languages)
+    return Models(counts.toPandas().sort_values(["lang", "run"]))
+
+
+def with_language(documents: DataFrame, models: Models | ModelTables, text: str = "text") -> DataFrame:
+    """``documents`` with the struct ``language`` (lang, score, accepted) added.
+
+    ``score`` is the probability of the language among those learned. Texts that are null,
+    empty or without letters are ``und`` with score 0 and not accepted; so are texts whose
+    cross-entropy is too high for their language, which keep the language's name.
+    """
+    kind, columns = "lang string, score double, accepted boolean", ["lang", "score", "accepted"]
+    if isinstance(models, Models):
+        @F.pandas_udf(kind)
+        def classify(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([models.classify(t) for t in texts], columns=columns)
+
+        return documents.withColumn("language", classify(F.col(text)))
+
+    languages, limits = models.languages, models.limits
+
+    @F.pandas_udf(kind)
+    def decide(texts: pd.Series, means: pd.Series) -> pd.DataFrame:
+        sizes = [len(text_runs(t)) for t in texts]
+        return pd.DataFrame([_decided(languages, limits, np.asarray(m) * n, n) if n else (UNKNOWN, 0.0, False)
+                             for n, m in zip(sizes, means, strict=True)], columns=columns)
+
+    # Equal texts share a mark; their runs count several times, which leaves the means as they are.
+    marked = documents.withColumn("_mark", F.xxhash64(text))
+    means = models.means(stored(_run_counts(marked.select("_mark", text)), "runs"), "_mark")
+    return marked.join(means, "_mark", "left").withColumn("language", decide(F.col(text), F.col("means"))).drop("_mark", "means")
+
+
+def _run_counts(texts: DataFrame) -> DataFrame:
+    """``run`` and ``n`` for each key in the first column of ``texts``, whose second is the
+    text; tasks send sums, so a key and run can come more than once."""
+    key = texts.schema[0]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gathered: dict[str, list[np.ndarray]] = {}
+            gathered: dict[str | int, list[np.ndarray]] = {}
             for name, value in zip(*batch.columns, strict=True):
                 gathered.setdefault(name.as_py(), []).append(text_runs(value.as_py()))
             for name, runs in gathered.items():
                 found, n = np.unique(np.concatenate(runs), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
-                    names=["lang", "run", "n"])
+                    [pa.array([name] * len(found), batch.schema[0].type), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
+                    names=[batch.schema[0].name, "run", "n"])
 
-    counts = (labelled.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), text)
-              .mapInArrow(count, "lang string, run long, n long")
-              .groupBy("lang", "run").agg(F.sum("n").alias("n")))
-    return Models(counts.orderBy(F.desc("n"), "lang", "run").limit(MOST_RUNS).toPandas())
+    return texts.mapInArrow(count, f"`{key.name}` {key.dataType.simpleString()}, run long, n long")
 
 
-def with_language(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
-    """``documents`` with the struct ``language`` (lang, score, accepted) added.
+def _limits(own: np.ndarray, characters: int) -> np.ndarray:
+    """Limits from the cross-entropy of each language's texts (rows) in each model (columns)."""
+    even = np.log(characters + 1)
+    others = [np.delete(own[:, i], i).min(initial=even) for i in range(len(own))]
+    return (np.diag(own) + 3 * np.array(others)) / 4
+
+
+def _decided(languages: list[str], limits: np.ndarray, total: np.ndarray, n: int) -> tuple[str, float, bool]:
+    """The verdict on ``n`` characters from their log-probability in each language."""
+    best = int(total.argmax())
+    slack = 3 / np.sqrt(n)  # short texts stray further from the mean
+    return languages[best], float(1 / np.exp(total - total[best]).sum()), bool(-total[best] / n <= limits[best] + slack)
+
+
+def _end(run: str, length: int) -> Column:
+    """The last ``length`` characters of a run, fewer than ``ORDER``."""
+    return F.col(run).bitwiseAND(F.lit((1 << 16 * length) - 1).cast("long"))
+
+
+def _context(run: str) -> Column:
+    return F.shiftrightunsigned(run, 16)
 
-    ``score`` is the probability of the language among those learned. Texts that are null,
-    empty or without letters are ``und`` with score 0 and not accepted; so are texts whose
-    cross-entropy is too high for their language, which keep the language's name.
-    """
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def classify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([models.classify(t) for t in texts], columns=["lang", "score", "accepted"])
 
-    return documents.withColumn("language", classify(F.col(text)))
+def _by_language(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("number", value))).alias(name))
 
 
 def _counted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
