@@ -91,8 +91,19 @@ def test_later_copies_of_line_runs_go(spark):
     assert got[5] == (rows[4][1], 0)
     assert got[6] == (None, 0) and got[7] == ("", 0)
     assert without_repeated_lines(docs).count() == len(rows)
-    # A run of eight lines is compared as a whole, so five words in five lines need eight equal lines.
-    assert got[4] == (rows[3][1], 0)
+    assert got[4] == ("start\nsix", 5)
     block = "\n".join("a b c d e f g h".split())
     docs = spark.createDataFrame([(1, block, "x"), (2, "new\n" + block, "x")], SCHEMA)
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: block, 2: "new"}
+
+
+def test_repeated_runs_of_short_lines_go_at_any_length(spark):
+    runs = ["Home page\nAbout us\nContact us", "a\n\n\nb\n\nc\n\n\n\n\nd\n\ne", "five words and one more\nbye", "so\nhere are six words now", "p q\nr\ns t u"]
+    rows = [(10 * i + k, f"first {i} {k}\n{run}\nlast {i} {k}", "x") for i, run in enumerate(runs) for k in (0, 1)]
+    rows += [(90, "p q\nr\nother", "x"), (91, "Home page\nAbout us", "x")]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for key, text, _ in rows:
+        if key < 90 and key % 10:
+            assert [x for x in got[key].split("\n") if x] == [text.split("\n")[0], text.split("\n")[-1]]
+        else:
+            assert got[key] == text

@@ -16,18 +16,18 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     row for each input row. Rows equal in key and text are one document, null texts stay
     null, and a null key comes first.
 
-    The suffixes of all texts, as sequences of lines, are told apart by their first 1, 2, 4,
-    ... lines, each name made from two names of half the length, up to the length that has
-    ``min_words``. Suffixes with one name are an interval of the suffix array whose common
-    prefix is at least that long. All but the first lose this prefix, and what neighbouring
-    suffixes lose together makes up the maximal repeated run.
+    The suffixes of all texts, as sequences of lines, are told apart by the shortest prefixes
+    that have ``min_words``. Suffixes with one name are an interval of the suffix array whose
+    common prefix is at least that long. All but the first lose this prefix. The shortest runs
+    that end at a line are compared too, so that together they make up every repeated run to
+    its last line.
     """
     marked = documents.withColumn("_mark", F.xxhash64(key, text))
-    runs = marked.select(key, "_mark", F.posexplode(_runs(F.split(text, "\n"), min_words)).alias("line", "run")).where("run is not null")
-    place = F.struct(F.col(key).alias("key"), F.col("_mark").alias("mark"), F.col("line"))
+    runs = marked.select(key, "_mark", F.explode(let(F.split(text, "\n"), lambda x: _runs(x, min_words))).alias("run"))
+    place = F.struct(F.col(key).alias("key"), F.col("_mark").alias("mark"), F.col("run.line").alias("line"))
     intervals = (runs.groupBy("run.name", "run.check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                  .where("first <> last"))
-    later = (runs.select("_mark", "line", "run.*", place.alias("place")).join(intervals, ["name", "check"])
+    later = (runs.select("_mark", "run.*", place.alias("place")).join(intervals, ["name", "check"])
              .where("place <> first").groupBy("_mark")
              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1)))).alias("_gone")))
 
@@ -44,26 +44,26 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
 
 
 def _runs(lines: Column, min_words: int) -> Column:
-    """For each line the shortest run of 1, 2, 4, ... lines from there that has ``min_words``
-    words: its ``name`` and ``check`` (two hashes) and ``lines``; null where none has. Beyond
-    the end of the text a run has a null word count, which never is enough."""
-    def named(name: Column, check: Column, count: Column, lines: int, best: Column, starts: Column) -> Column:
-        enough = F.when(starts & (count >= min_words), F.struct(name.alias("name"), check.alias("check"), F.lit(lines).alias("lines")))
-        return F.struct(name.alias("name"), check.alias("check"), count.alias("words"), starts.alias("starts"),
-                        F.coalesce(best, enough).alias("best"))
+    """The runs of lines with ``min_words`` words that have fewer without their first or
+    without their last line: ``line`` (number of the first), ``lines``, and ``name`` and
+    ``check`` (two hashes); null where the text is too short. A line is in at most
+    ``2 * min_words`` of them."""
+    def found(line: Column) -> Column:  # the line of each word, as far as words count
+        def end(t: Column) -> Column:
+            return F.get(line, t + min_words - 1)
 
-    none = F.lit(None).cast("struct<name:bigint,check:bigint,lines:int>")
-    level = F.transform(lines, lambda x: let(F.size(words(x)), lambda n: named(
-        F.xxhash64(x), F.xxhash64(x, F.lit(1)), n, 1, none, n > 0)))
-    def doubled(level: Column, n: int) -> Column:
-        def joined(r: Column, after: Column) -> Column:
-            return named(F.xxhash64(r["name"], after["name"]), F.xxhash64(r["check"], after["check"]),
-                         r["words"] + after["words"], 2 * n, r["best"], r["starts"])
+        def shortest(t: Column) -> Column:
+            begins = F.coalesce(F.get(line, t - 1) < F.get(line, t), F.lit(True))
+            return begins | F.coalesce(end(t) < end(t + 1), F.lit(True))
 
-        return let(level, lambda runs: F.transform(
-            runs, lambda r, i: let(F.get(runs, i + n), lambda after: joined(r, after))))
+        starts = F.filter(F.sequence(F.lit(0), F.size(line) - min_words), shortest)
+        spans = F.array_distinct(F.transform(starts, lambda t: F.struct(
+            F.get(line, t).alias("line"), (end(t) - F.get(line, t) + 1).alias("lines"))))
+        return F.when(F.size(line) >= min_words, F.transform(spans, named))
 
-    length = 1
-    while length < min_words:
-        level, length = doubled(level, length), 2 * length
-    return F.transform(level, lambda r: r["best"])
+    def named(span: Column) -> Column:
+        return let(F.slice(lines, span["line"] + 1, span["lines"]), lambda run: F.struct(
+            span["line"].alias("line"), span["lines"].alias("lines"),
+            F.xxhash64(run).alias("name"), F.xxhash64(F.lit(1), run).alias("check")))
+
+    return let(F.flatten(F.transform(lines, lambda x, i: F.array_repeat(i, F.least(F.size(words(x)), F.lit(min_words))))), found)
