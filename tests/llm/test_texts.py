@@ -93,6 +93,14 @@ def test_main_text_leaves_frames_out(spark):
     assert [r.text for r in with_main_text(rows).orderBy("page_id").collect()] == ["", "", "plain <text", ""]
 
 
+def test_main_text_goes_on_after_unclosed_hidden_elements():
+    story = "It was the best of the days and it was a day that all of the people had in the old town by the sea."
+    assert main_text(f"<html><head><title>T</title><script>'<p>x'</script><body><p>{story}") == story
+    assert main_text(f"<head><meta charset=utf-8><title>T</title><p>{story}") == story
+    assert main_text(f"<p>{story}<datalist><option>a<option>b</datalist><p>{story}<select><option>c</select>") == f"{story}\n{story}"
+    assert main_text(f"<p>{story}</p><button>Go<p>{story}</p><script>{story}") == f"{story}\n{story}"
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"en": "the ing tion and ly was for with er".split(), "de": "sch ung der keit ich und ein ä ver".split()}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-HIDDEN = set("script style noscript template head title svg math iframe object canvas audio video select option textarea button".split())
+HIDDEN = set("script style noscript template title svg math iframe object canvas audio video select option textarea button".split())
 #: Elements that frame a page or ask for input.
 FRAMES = set("nav footer aside form menu dialog header".split())
 #: Words in a class, id or role that mark the same.
@@ -22,7 +22,9 @@ FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb b
 ARTICLE = {"article", "main"}
 #: Elements that end one block and start another.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+    form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Hidden elements that run to the end of the page if nothing ends them, and those that another of their kind ends.
+RAW, SINGLE = {"script", "style"}, {"option", "select", "button"}
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when the next of their kind or the block around them begins or ends.
 OPEN_ENDED = set("p li dt dd tr td th option".split())
@@ -38,6 +40,7 @@ SHORT, PROSE, LINKED = 70, 0.2, 0.35
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I | re.S)
+BLOCK_TAG = re.compile(rf"(?=</?(?:{'|'.join(sorted(BLOCKS))})(?![^\s/>]))", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -65,8 +68,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if name in HIDDEN and not token[1]:
             if not token[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                at = _hidden_end(page, at, name)
             continue
         if name == "br":
             found[-1].parts.append(" ")
@@ -89,6 +91,20 @@ def blocks(page: str) -> list[Block]:
     return [b for b in found if b.text()]
 
 
+def _hidden_end(page: str, at: int, name: str) -> int:
+    """Where a hidden element ends that has its content from ``at``; without an end tag, at
+    the next block element."""
+    ends = rf"</{re.escape(name)}(?![^\s/>])[^>]*>"
+    if name in SINGLE:
+        ends += rf"|(?=<{name}\b)"
+    if name == "option":
+        ends += r"|(?=</?(?:optgroup|select|datalist)\b)"
+    end = re.compile(ends, re.I).search(page, at)
+    if not end and name not in RAW:
+        end = BLOCK_TAG.search(page, at)
+    return end.end() if end else len(page)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block.
 
