@@ -101,6 +101,15 @@ def test_main_text_goes_on_after_unclosed_hidden_elements():
     assert main_text(f"<p>{story}</p><button>Go<p>{story}</p><script>{story}") == f"{story}\n{story}"
 
 
+def test_main_text_stays_in_layout_wrappers():
+    story = "It was the best of the days and it was a day that all of the people had in the old town by the sea."
+    for wrapper in ("has-sidebar", "content no-sidebar", "sidebar"):
+        assert main_text(f"<div class='{wrapper}'><article><p>{story}</article></div><div class=comments>{story[:60]}</div>") == story
+    inner = f"<section id='related-work'><p>{story}</section><div class='entry-header'><h1>Old town</h1></div>"
+    assert main_text(f"<article>{inner}<p>{story}</article>") == f"{story}\nOld town\n{story}"
+    assert main_text(f"<p>{story}<p>{story}<div class='site-footer'>{story}</div><div id=comments-1>{story}</div>") == f"{story}\n{story}"
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"en": "the ing tion and ly was for with er".split(), "de": "sch ung der keit ich und ein ä ver".split()}

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 HIDDEN = set("script style noscript template title svg math iframe object canvas audio video select option textarea button".split())
 #: Elements that frame a page or ask for input.
 FRAMES = set("nav footer aside form menu dialog header".split())
-#: Words in a class, id or role that mark the same.
+#: Words that mark the same in a class, id or role made up of them and the neutral ones.
 FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disclaimer footer gdpr header login menu modal nav navbar navigation newsletter notice overlay
     pagination popup promo promotion reactions related replies respond search share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split())
+NEUTRAL_WORDS = set("area bar block bottom box container global inner left links list main right section site top wrap wrapper".split())
+#: Share of a page's text from which such a mark is taken for one of layout, and the same
+#: where it holds all that the page marks as article.
+MOST, MOST_WITH_ARTICLE = 0.75, 0.5
 ARTICLE = {"article", "main"}
 #: Elements that end one block and start another.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -49,6 +53,7 @@ class Block:
     in_article: bool = False
     framed: bool = False
     heading: bool = False
+    wrappers: frozenset[int] = frozenset()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -80,15 +85,41 @@ def blocks(page: str) -> list[Block]:
             if name in BLOCKS:  # what is left open inside a paragraph or link ends with it
                 while open_tags and (open_tags[-1][0] == name and name in OPEN_ENDED or open_tags[-1][0] == "p" or open_tags[-1][0] not in BLOCKS):
                     open_tags.pop()
-            marks = {w for m in NAMES.finditer(token[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            outer = open_tags[-1] if open_tags else ("", False, False)
+            outer = open_tags[-1] if open_tags else ("", False, False, frozenset())
             inside = outer[1] or name in ARTICLE
-            frame = name in FRAMES and not (name == "header" and outer[1]) or bool(marks & FRAME_WORDS) and name not in ("html", "body", "article", "main")
-            open_tags.append((name, inside, outer[2] or frame))
+            frame = name in FRAMES and not (name == "header" and outer[1])
+            named = name not in ("html", "body", "article", "main") and _names_frame(token[3])
+            open_tags.append((name, inside, outer[2] or frame, outer[3] | {at} if named else outer[3]))
         if name in BLOCKS:
-            _, inside, frame = open_tags[-1] if open_tags else ("", False, False)
-            found.append(Block(inside, frame, bool(re.fullmatch("h[1-6]", name)) and not token[1]))
-    return [b for b in found if b.text()]
+            _, inside, frame, wrappers = open_tags[-1] if open_tags else ("", False, False, frozenset())
+            found.append(Block(inside, frame, bool(re.fullmatch("h[1-6]", name)) and not token[1], wrappers))
+    found = [b for b in found if b.text()]
+    layout = _layout([b for b in found if not b.framed])
+    for b in found:
+        b.framed = b.framed or bool(b.wrappers - layout)
+    return found
+
+
+def _names_frame(attributes: str) -> bool:
+    """Whether a whole class, id or role names a page frame, as ``cookie-notice`` does and
+    ``has-sidebar`` does not."""
+    names = " ".join((m[1] or m[2] or m[3] or "").lower() for m in NAMES.finditer(attributes)).split()
+    parts = [set(re.split(r"[^a-z]+", x)) - {""} for x in names]
+    return any(x & FRAME_WORDS and x <= FRAME_WORDS | NEUTRAL_WORDS for x in parts)
+
+
+def _layout(rows: list[Block]) -> set[int]:
+    """The wrappers named like page frames that hold most of the page's text."""
+    sizes: dict[int, int] = {}
+    total = 0
+    for b in rows:
+        size = max(0, len(b.text()) - b.linked)
+        total += size
+        for w in b.wrappers:
+            sizes[w] = sizes.get(w, 0) + size
+    articles = [b.wrappers for b in rows if b.in_article]
+    around = frozenset.intersection(*articles) if articles else frozenset()
+    return {w for w, size in sizes.items() if size > (MOST_WITH_ARTICLE if w in around else MOST) * total}
 
 
 def _hidden_end(page: str, at: int, name: str) -> int:
