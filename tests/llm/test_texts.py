@@ -110,6 +110,14 @@ def test_main_text_stays_in_layout_wrappers():
     assert main_text(f"<p>{story}<p>{story}<div class='site-footer'>{story}</div><div id=comments-1>{story}</div>") == f"{story}\n{story}"
 
 
+def test_main_text_beside_marked_teasers():
+    story = "It was the best of the days and it was a day that all of the people had in the old town by the sea."
+    long = f"{story} {story} {story}"
+    card = "<article><h3><a href=/x>Another story</a></h3><p>Read it here</article>"
+    assert main_text(f"<div><h1>Old town</h1><p>{long}<p>{story}<p>End.</div>{card}{card}") == f"Old town\n{long}\n{story}\nEnd."
+    assert main_text(f"<article><p>{long}</article><div><p>{long}<p>End.</div>") == f"{long}\n{long}\nEnd."
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"en": "the ing tion and ly was for with er".split(), "de": "sch ung der keit ich und ein ä ver".split()}

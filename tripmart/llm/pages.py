@@ -38,9 +38,9 @@ STOP_WORDS = set("""a an and are as at be but by for from has have he her his i
     als am auf aus bei das dem den der des die ein eine einer er es für hat ich im ist mit nicht sich sie sind und von war wie wir zu zum zur
     au aux avec ce ces cette dans de du elle en est et il ils je la le les mais ne nous ou par pas pour qui que sa se ses son sur un une
     al como con del el ella ellos era este ha la las lo los más no para pero por se su sus un una y""".split())
-#: Longest text that may take the label of its neighbours; share of stop words in prose and of
-#: linked characters in lists of links.
-SHORT, PROSE, LINKED = 70, 0.2, 0.35
+#: Longest text that may take the label of its neighbours, and the same beside a marked article;
+#: share of stop words in prose and of linked characters in lists of links.
+SHORT, MEDIUM, PROSE, LINKED = 70, 200, 0.2, 0.35
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I | re.S)
@@ -139,16 +139,26 @@ def _hidden_end(page: str, at: int, name: str) -> int:
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block.
 
-    Where a page marks its article, that decides, but for lists of links in it. Elsewhere
-    long blocks with enough stop words are text, and long ones without them or with many
+    Long blocks with enough stop words are text, and long ones without them or with many
     links are not; short blocks take the label of the nearest decided block (of two as
     near, the one before), headings that of the next one. Without any decided block all stay.
+    Unless there is more prose outside, what a page marks as article is text but for lists of
+    links, and what stands beside it needs a longer block of prose, itself or nearby.
     """
     rows = [b for b in blocks(page or "") if not b.framed]
-    marked = any(b.in_article for b in rows)
-    labels = [_label(b, marked) for b in rows]
-    before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
-    final = [label if label is not None else _inherited(*x, b.heading) for label, b, *x in zip(labels, rows, before, after, strict=True)]
+    labels = [_label(b) for b in rows]
+    prose = {True: 0, False: 0}
+    for b, label in zip(rows, labels, strict=True):
+        if label and (b.in_article or len(b.text()) > MEDIUM):
+            prose[b.in_article] += len(b.text())
+    if any(b.in_article for b in rows) and prose[True] >= prose[False]:
+        beside = [i for i, b in enumerate(rows) if not b.in_article]
+        others = _spread([rows[i] for i in beside], [labels[i] if not labels[i] or len(rows[i].text()) > MEDIUM else None for i in beside], False)
+        final = [b.linked < 0.9 * len(b.text()) or len(b.text()) > SHORT for b in rows]
+        for i, good in zip(beside, others, strict=True):
+            final[i] = good
+    else:
+        final = _spread(rows, labels, True)
     return "\n".join(b.text() for b, good in zip(rows, final, strict=True) if good)
 
 
@@ -159,12 +169,8 @@ def with_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
     return pages.withColumn("text", extract(F.col(page))).drop(*{page} - {"text"})
 
 
-def _label(block: Block, marked: bool) -> bool | None:
+def _label(block: Block) -> bool | None:
     text = block.text()
-    if marked and not block.in_article:
-        return False
-    if marked:
-        return block.linked < 0.9 * len(text) or len(text) > SHORT
     if block.linked > LINKED * len(text):
         return False
     if len(text) <= SHORT:
@@ -174,9 +180,15 @@ def _label(block: Block, marked: bool) -> bool | None:
     return True if share >= PROSE else False if share < PROSE / 4 else None
 
 
-def _nearest(labels: list[bool | None]) -> list[tuple[float, bool]]:
+def _spread(rows: list[Block], labels: list[bool | None], otherwise: bool) -> list[bool]:
+    """The labels, with those of neighbours where there is none; ``otherwise`` without any."""
+    before, after = _nearest(labels, otherwise), _nearest(labels[::-1], otherwise)[::-1]
+    return [label if label is not None else _inherited(*x, b.heading) for label, b, *x in zip(labels, rows, before, after, strict=True)]
+
+
+def _nearest(labels: list[bool | None], otherwise: bool) -> list[tuple[float, bool]]:
     """For each block the distance and label of the last decided one up to it."""
-    found, last = [], (float("inf"), True)
+    found, last = [], (float("inf"), otherwise)
     for label in labels:
         last = (last[0] + 1, last[1]) if label is None else (0, label)
         found.append(last)
