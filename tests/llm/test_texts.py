@@ -9,7 +9,7 @@ from tripmart.llm import chat
 from tripmart.llm.fingerprints import anchors, fingerprint, likeness
 from tripmart.llm.language import learn_languages, with_language
 from tripmart.llm.mixing import mix_plan, mix_texts
-from tripmart.llm.pages import main_text, with_main_text
+from tripmart.llm.pages import common_words, main_text, with_main_text
 from tripmart.llm.phrases import phrase_matches, windows, without_benchmark, words_hit
 from tripmart.llm.toxicity import learn_toxicity, with_toxicity
 
@@ -118,6 +118,22 @@ def test_main_text_beside_marked_teasers():
     assert main_text(f"<article><p>{long}</article><div><p>{long}<p>End.</div>") == f"{long}\n{long}\nEnd."
 
 
+def test_main_text_in_any_language(spark):
+    story = "It was the best of the days and it was a day that all of the people had in the old town by the sea."
+    russian = "Это был самый лучший день, и все люди в старом городе у моря знали, что он не будет последним в этом году."
+    chinese = "那是最好的一天，海边老城里的所有人都知道这一点。" * 4
+    listing = "for (i = 0; i < n; i++) { total[i] = left[i] * right[i]; count += total[i] > limit ? 1 : 0; }".replace("<", "&lt;")
+    menu = "<div><a href=/a>Start</a></div>"
+    for text in (russian, chinese):
+        assert main_text(f"{menu}<h1>1</h1><p>{text}<p>{text}{menu}") == f"1\n{text}\n{text}"
+    assert main_text(f"<p>{story}<pre>{listing}</pre>{menu}<p>{story}") == "\n".join([story, listing.replace("&lt;", "<"), story])
+    # Beside English prose, Russian text is known by the common words of the other pages.
+    mixed = f"<html lang='ru-RU'><p>{story}</p>{menu}<p>{russian}</p>{menu}"
+    pages = spark.createDataFrame([(i, mixed) for i in range(30)], "page_id long, html string")
+    assert {"в", "и", "что"} <= common_words(pages)["ru"]
+    assert {r.text for r in with_main_text(pages).collect()} == {f"{story}\n{russian}"}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"en": "the ing tion and ly was for with er".split(), "de": "sch ung der keit ich und ein ä ver".split()}
