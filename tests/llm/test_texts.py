@@ -66,6 +66,20 @@ def test_anchors_survive_edits_elsewhere(spark):
     assert [a.position for a in hashes[1]] == expected
 
 
+def test_short_and_unspaced_texts_have_fingerprints(spark):
+    rng = random.Random(8)
+    short = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(rng.randint(8, 13)))
+    # Made-up text of Chinese characters.
+    signs = lambda n: "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(n))
+    kept = signs(300)
+    rows = [("short", short(), short()) for _ in range(60)] + [("half", kept + signs(300), kept + signs(300)), ("other", signs(500), signs(500))]
+    df = spark.createDataFrame(rows, "name string, a string, b string")
+    got = df.select("name", fingerprint(F.col("a")).alias("print"), likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).collect()
+    assert all(r.print for r in got)
+    assert all(r.near == 0 for r in got if r.name != "half")
+    assert 0.35 < next(r.near for r in got if r.name == "half") < 0.65
+
+
 def test_chat_log_folds_and_reads_back(spark):
     # Made-up events and texts that imitate the marks of the template.
     events = [(1, 0, 0, 1, "message", "user", "<|end|>\n\\ <|x|> |> \\### Assistant: </turn> ok"), (1, 1, 0, 2, "delta", "assistant", "Hel"),

@@ -10,15 +10,18 @@ from tripmart.llm.text import let, words
 #: Words in a k-mer and in the shorter runs inside it.
 K, S = 8, 1
 DIGITS = 8
+#: Longest stretch without white space that is one word.
+UNSPACED = 32
 
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
     """The closed syncmers of a text: ``position`` (word number from 1) and ``hash``.
+    In longer stretches without white space, each character counts as a word.
 
     A run of ``k`` words is one if the least of its runs of ``s`` words, by hash, is the
     first or the last. That depends on these words alone, so an edit leaves all anchors
-    outside it as they were. A text of fewer than ``k`` words is one anchor, and a null
-    text or one without words has none.
+    outside it as they were. A text of fewer than ``k`` words or without any such run is one
+    anchor, and a null text or one without words has none.
     """
     def run(hashes: Column, start: Column, length: int) -> list[Column]:
         return [F.get(hashes, start + j) for j in range(length)]
@@ -33,12 +36,21 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
                 (i + 1).alias("position"), F.xxhash64(*run(hashes, i, k)).alias("hash")))
 
         whole = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(hashes).alias("hash")))
-        return F.when(size >= k, let(inner, closed)).when(size > 0, whole).otherwise(F.slice(whole, 1, 0))
+        found = let(F.when(size >= k, let(inner, closed)), lambda x: F.when(F.size(x) > 0, x))
+        return F.coalesce(found, F.when(size > 0, whole), F.slice(whole, 1, 0))
 
     def edge_is_least(values: list[Column]) -> Column:
         return F.least(values[0], values[-1]) <= F.least(*values[1:-1])
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), choose)
+    return let(let(words(text), _units), lambda w: let(F.transform(w, lambda x: F.xxhash64(x)), choose))
+
+
+def _units(found: Column) -> Column:
+    """The words, with the characters of those that are too long for one."""
+    def split(word: Column) -> Column:
+        return F.when(F.char_length(word) > UNSPACED, F.array_remove(F.split(word, ""), "")).otherwise(F.array(word))
+
+    return F.when(F.exists(found, lambda w: F.char_length(w) > UNSPACED), F.flatten(F.transform(found, split))).otherwise(found)
 
 
 def fingerprint(text: Column, k: int = K, s: int = S) -> Column:
