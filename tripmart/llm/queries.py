@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity
+from tripmart.llm.alignment import aligned_tokens, link_counts, with_link_strength
 from tripmart.llm.language import learn_languages, with_language
 from tripmart.llm.lines import without_repeated_lines
 from tripmart.llm.mixing import mix_plan
@@ -93,3 +94,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return with_main_text(table(spark, folder, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links
+    of tokens are in the whole corpus."""
+    aligned = aligned_tokens(table(spark, folder, "documents")).withColumn(
+        "groups_sha256", F.when(F.col("n_groups") > 0, digest(F.col("groups"))).otherwise("")).drop("groups")
+    aligned = stored(aligned, "aligned-tokens")
+    return with_link_strength(aligned, stored(link_counts(aligned), "link-counts")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
