@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity
 from tripmart.llm.alignment import aligned_tokens, link_counts, with_link_strength
+from tripmart.llm.collocations import collocations, frequent_phrases
 from tripmart.llm.language import learn_languages, with_language
 from tripmart.llm.lines import without_repeated_lines
 from tripmart.llm.mixing import mix_plan
@@ -18,6 +19,7 @@ from tripmart.llm.pages import with_main_text
 from tripmart.llm.phrases import phrase_matches, windows, words_hit
 from tripmart.llm.repeats import without_repeats
 from tripmart.llm.simhash import near_groups
+from tripmart.llm.similar import similar_groups
 from tripmart.llm.text import digest, stored
 
 
@@ -104,3 +106,13 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     aligned = stored(aligned, "aligned-tokens")
     return with_link_strength(aligned, stored(link_counts(aligned), "link-counts")).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of word shingles of each document and its group of similar documents."""
+    return similar_groups(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(stored(frequent_phrases(table(spark, folder, "documents")), "frequent-phrases"))
