@@ -48,22 +48,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def dense_row_ids(df: DataFrame, column: str, start: int = 0) -> DataFrame:
     """Adds ``column`` = ``start`` + 0, 1, 2 ... without gaps, identical rows included.
 
-    The input is persisted so that two passes see the same partitions; the first pass
-    counts rows per partition (one small row per partition reaches the driver), the
-    second adds each partition's offset to the row's position within it. No row moves
-    between partitions and no single task numbers everything."""
+    ``df`` must be a scan with row-wise steps only, so that both passes over it, and any
+    repeated task, see the same partitions. The first pass counts rows per partition (one
+    small row per partition reaches the driver), the second adds each partition's offset to
+    the row's position within it. No row moves between partitions, no single task numbers
+    everything, and a second run over the same files gives every row the same id."""
     spark = df.sparkSession
-    tagged = (df.withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mono", F.monotonically_increasing_id())
-                .persist())
-    counts = sorted((r["__pid"], r["n"]) for r in
-                    tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    counts = sorted((r["pid"], r["n"]) for r in df.groupBy(F.spark_partition_id().alias("pid")).agg(
+        F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start
     for pid, n in counts:
         offsets.append((pid, running))
         running += n
     table = spark.createDataFrame(offsets or [(0, start)], "__pid int, __offset long")
-    position = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    place = F.monotonically_increasing_id()
+    tagged = df.withColumn("__pid", F.spark_partition_id()).withColumn(
+        "__place", place - F.shiftleft(F.col("__pid").cast("long"), 33))
     return (tagged.join(F.broadcast(table), "__pid", "left")
-            .withColumn(column, F.col("__offset") + position)
-            .drop("__pid", "__mono", "__offset"))
+            .withColumn(column, F.col("__offset") + F.col("__place"))
+            .drop("__pid", "__place", "__offset"))

@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_root
+
 ROUTE = ["start_locationid", "end_locationid"]
 
 # Largest number of fact rows one join task should produce.
@@ -58,10 +60,10 @@ def bike_side(bike: DataFrame, weather: DataFrame, extra: list[str] | None = Non
     return joined.select("time_id", "weather_id", "ride_id", *ROUTE, "duration", "PRCP", *extra).distinct()
 
 
-def taxi_side(taxi: DataFrame) -> DataFrame:
-    """Taxi rows of the fact: (yellowtaxi_trip_id, start, end, duration)."""
+def taxi_side(taxi: DataFrame, *further: Column) -> DataFrame:
+    """Taxi rows of the fact: (yellowtaxi_trip_id, start, end, duration) and ``further`` columns."""
     return taxi.select("yellowtaxi_trip_id", F.col("PULocationID").alias("start_locationid"),
-                       F.col("DOLocationID").alias("end_locationid"), "duration")
+                       F.col("DOLocationID").alias("end_locationid"), "duration", *further)
 
 
 def taxi_route_stats(taxi: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ def _salted(bikes: DataFrame, taxis: DataFrame, pairs_per_task: int) -> tuple[Da
     # One row per route with more pairs than one task should make; a route table is
     # bounded by the square of the zone count, and its size is checked before it is
     # shipped whole to every task.
-    hot = plan.cache()
+    checkpoint_root(plan.sparkSession)
+    hot = plan.checkpoint()
     hot_rows = hot.count()
     side = F.broadcast(hot) if hot_rows <= SMALL_TABLE_ROWS else hot
 
@@ -154,14 +157,18 @@ def trip_fact(bike: DataFrame, taxi: DataFrame, weather: DataFrame,
 
     The bike tuples are distinct and taxi ids are unique, and the difference determines
     the bike duration given the taxi row, so the join output is already distinct."""
-    bikes = bike_side(bike, weather).drop("PRCP")
-    taxis = taxi_side(taxi)
+    return fact_pairs(bike_side(bike, weather).drop("PRCP"), taxi_side(taxi), pairs_per_task)
+
+
+def fact_pairs(bikes: DataFrame, taxis: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """The fact rows of given bike tuples and taxi rows, with any further taxi columns."""
+    further = [c for c in taxis.columns if c not in (*ROUTE, "yellowtaxi_trip_id", "duration")]
     b, t = _salted(bikes, taxis, pairs_per_task)
-    t = t.select(*ROUTE, "salt", "yellowtaxi_trip_id", F.col("duration").alias("taxi_duration"))
+    t = t.select(*ROUTE, "salt", "yellowtaxi_trip_id", F.col("duration").alias("taxi_duration"), *further)
     pairs = b.join(t, ROUTE + ["salt"], "inner")
     return pairs.select(
         "time_id", "weather_id", F.col("ride_id").alias("citibike_trip_id"),
         "yellowtaxi_trip_id",
         F.col("start_locationid").cast("int").alias("start_locationID"),
         F.col("end_locationid").cast("int").alias("end_locationID"),
-        (F.col("duration") - F.col("taxi_duration")).alias("duration_diff"))
+        (F.col("duration") - F.col("taxi_duration")).alias("duration_diff"), *further)
