@@ -9,7 +9,7 @@ from tripmart.llm import chat
 from tripmart.llm.fingerprints import anchors, fingerprint, likeness
 from tripmart.llm.language import learn_languages, with_language
 from tripmart.llm.mixing import mix_plan, mix_texts
-from tripmart.llm.pages import common_words, main_text, with_main_text
+from tripmart.llm.pages import main_text, with_main_text
 from tripmart.llm.phrases import phrase_matches, windows, without_benchmark, words_hit
 from tripmart.llm.toxicity import learn_toxicity, with_toxicity
 
@@ -141,11 +141,15 @@ def test_main_text_in_any_language(spark):
     for text in (russian, chinese):
         assert main_text(f"{menu}<h1>1</h1><p>{text}<p>{text}{menu}") == f"1\n{text}\n{text}"
     assert main_text(f"<p>{story}<pre>{listing}</pre>{menu}<p>{story}") == "\n".join([story, listing.replace("&lt;", "<"), story])
-    # Beside English prose, Russian text is known by the common words of the other pages.
-    mixed = f"<html lang='ru-RU'><p>{story}</p>{menu}<p>{russian}</p>{menu}"
-    pages = spark.createDataFrame([(i, mixed) for i in range(30)], "page_id long, html string")
-    assert {"в", "и", "что"} <= common_words(pages)["ru"]
-    assert {r.text for r in with_main_text(pages).collect()} == {f"{story}\n{russian}"}
+    # No words of the other language are needed beside English prose.
+    assert main_text(f"<html lang='ru-RU'><p>{story}</p>{menu}<p>{russian}</p>{menu}") == f"{story}\n{russian}"
+
+
+def test_main_text_inside_a_page_wide_form():
+    story = "It was the best of the days and it was a day that all of the people had in the old town by the sea."
+    page = f"<form action=/><nav><a href=/>Home</a></nav><h1>Old town</h1><p>{story}<p>{story} <math><mi>x</mi><mo>=</mo><mn>2</mn></math><footer>All rights reserved</footer></form>"
+    assert main_text(page) == f"Old town\n{story}\n{story} x=2"
+    assert main_text(f"<article><p>{story}</article><form>Your name and the mail address <input></form>") == story
 
 
 def test_language_of_held_out_texts(spark):

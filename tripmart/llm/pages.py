@@ -4,18 +4,14 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-HIDDEN = set("script style noscript template title svg math iframe object canvas audio video select option textarea button".split())
+HIDDEN = set("script style noscript template title svg annotation annotation-xml iframe object canvas audio video select option textarea button".split())
 #: Elements that frame a page or ask for input.
 FRAMES = set("nav footer aside form menu dialog header".split())
 #: Words that mark the same in a class, id or role made up of them and the neutral ones.
@@ -36,14 +32,12 @@ RAW, SINGLE = {"script", "style"}, {"option", "select", "button"}
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when the next of their kind or the block around them begins or ends.
 OPEN_ENDED = set("p li dt dd tr td th option".split())
-#: Frequent small words to start from; ``common_words`` adds those of each language of a table.
+#: Frequent small words of some languages. Text in other scripts has none, and none is asked of it.
 STOP_WORDS = set("""a an and are as at be but by for from has have he her his i in is it its not of on or she that the their they this
     to was we were which with you
     als am auf aus bei das dem den der des die ein eine einer er es für hat ich im ist mit nicht sich sie sind und von war wie wir zu zum zur
     au aux avec ce ces cette dans de du elle en est et il ils je la le les mais ne nous ou par pas pour qui que sa se ses son sur un une
     al como con del el ella ellos era este ha la las lo los más no para pero por se su sus un una y""".split())
-#: Words to add for each language, and how often each must occur.
-COMMONEST, LEAST_TIMES = 60, 20
 #: Longest text that may take the label of its neighbours, and the same beside a marked article;
 #: share of stop words in prose and of linked characters in lists of links.
 SHORT, MEDIUM, PROSE, LINKED = 70, 200, 0.2, 0.35
@@ -51,9 +45,9 @@ SHORT, MEDIUM, PROSE, LINKED = 70, 200, 0.2, 0.35
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I | re.S)
 BLOCK_TAG = re.compile(rf"(?=</?(?:{'|'.join(sorted(BLOCKS))})(?![^\s/>]))", re.I)
-MARKUP = re.compile(r"<(script|style)\b.*?(?:</\1\b[^>]*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>|&#?\w+;", re.I | re.S)
-LANG = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+#: Letters beyond the Latin ones.
+OTHER_SCRIPT = re.compile(r"[^\W\d_\u0000-\u024F]")
 
 
 @dataclass
@@ -93,18 +87,17 @@ def blocks(page: str) -> list[Block]:
             if name in BLOCKS:  # what is left open inside a paragraph or link ends with it
                 while open_tags and (open_tags[-1][0] == name and name in OPEN_ENDED or open_tags[-1][0] == "p" or open_tags[-1][0] not in BLOCKS):
                     open_tags.pop()
-            outer = open_tags[-1] if open_tags else ("", False, False, frozenset())
-            inside = outer[1] or name in ARTICLE
+            outer = open_tags[-1] if open_tags else ("", False, frozenset())
             frame = name in FRAMES and not (name == "header" and outer[1])
-            named = name not in ("html", "body", "article", "main") and _names_frame(token[3])
-            open_tags.append((name, inside, outer[2] or frame, outer[3] | {at} if named else outer[3]))
+            frame = frame or name not in ("html", "body", "article", "main") and _names_frame(token[3])
+            open_tags.append((name, outer[1] or name in ARTICLE, outer[2] | {at} if frame else outer[2]))
         if name in BLOCKS:
-            _, inside, frame, wrappers = open_tags[-1] if open_tags else ("", False, False, frozenset())
-            found.append(Block(inside, frame, bool(re.fullmatch("h[1-6]", name)) and not token[1], wrappers))
+            _, inside, wrappers = open_tags[-1] if open_tags else ("", False, frozenset())
+            found.append(Block(inside, False, bool(re.fullmatch("h[1-6]", name)) and not token[1], wrappers))
     found = [b for b in found if b.text()]
-    layout = _layout([b for b in found if not b.framed])
+    layout = _layout(found)
     for b in found:
-        b.framed = b.framed or bool(b.wrappers - layout)
+        b.framed = bool(b.wrappers - layout)
     return found
 
 
@@ -117,7 +110,8 @@ def _names_frame(attributes: str) -> bool:
 
 
 def _layout(rows: list[Block]) -> set[int]:
-    """The wrappers named like page frames that hold most of the page's text."""
+    """The frames, by element or by name, that hold most of the page's text: a form around the
+    whole page, say."""
     sizes: dict[int, int] = {}
     total = 0
     for b in rows:
@@ -144,7 +138,7 @@ def _hidden_end(page: str, at: int, name: str) -> int:
     return end.end() if end else len(page)
 
 
-def main_text(page: str | None, stop_words: Set[str] = STOP_WORDS) -> str:
+def main_text(page: str | None) -> str:
     """The article of a page, one line for each block.
 
     Long blocks with enough stop words are text, and those with many links are not. Other long
@@ -155,7 +149,7 @@ def main_text(page: str | None, stop_words: Set[str] = STOP_WORDS) -> str:
     links, and what stands beside it needs a longer block of prose, itself or nearby.
     """
     rows = [b for b in blocks(page or "") if not b.framed]
-    labels = [_label(b, stop_words) for b in rows]
+    labels = [_label(b) for b in rows]
     if True not in labels:
         labels = [True if label is None and len(b.text()) > SHORT else label for b, label in zip(rows, labels, strict=True)]
     prose = {True: 0, False: 0}
@@ -175,46 +169,22 @@ def main_text(page: str | None, stop_words: Set[str] = STOP_WORDS) -> str:
 
 def with_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
     """``pages`` with the string ``text`` in place of ``page``: the main text of the whole
-    page, empty for null or empty pages and those without any."""
-    known = {lang: STOP_WORDS | found for lang, found in common_words(pages, page).items()}
-    extract = F.pandas_udf(lambda values: pd.Series(
-        [main_text(v, known.get(_language(v), STOP_WORDS)) for v in values], dtype="object"), "string")
+    page, empty for null or empty pages and those without any. A column ``text`` that is there
+    already is replaced."""
+    extract = F.pandas_udf(lambda values: pd.Series([main_text(v) for v in values], dtype="object"), "string")
     return pages.withColumn("text", extract(F.col(page))).drop(*{page} - {"text"})
 
 
-def common_words(pages: DataFrame, page: str = "html") -> dict[str, set[str]]:
-    """The commonest words of all pages by the language that a page names, "" if none."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[str, Counter[str]] = {}
-            for value in batch.column(0).drop_null().to_pylist():
-                found.setdefault(_language(value), Counter()).update(WORD.findall(MARKUP.sub(" ", value).lower()))
-            for lang, n in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(list(n), pa.string()),
-                                                  pa.array(list(n.values()), pa.int64())], names=["lang", "word", "n"])
-
-    counts = (pages.select(page).mapInArrow(count, "lang string, word string, n long")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TIMES))
-    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    out: dict[str, set[str]] = {}
-    for r in counts.withColumn("place", place).where(F.col("place") <= COMMONEST).collect():
-        out.setdefault(r.lang, set()).add(r.word)
-    return out
-
-
-def _language(page: str | None) -> str:
-    found = LANG.search(page or "")
-    return found[1].lower() if found else ""
-
-
-def _label(block: Block, stop_words: Set[str]) -> bool | None:
+def _label(block: Block) -> bool | None:
     text = block.text()
     if block.linked > LINKED * len(text):
         return False
     if len(text) <= SHORT:
         return None
     found = WORD.findall(text.lower())
-    return True if sum(w in stop_words for w in found) >= PROSE * max(1, len(found)) else None
+    if len(OTHER_SCRIPT.findall(text)) > sum(map(len, found)) / 2:
+        return True
+    return True if sum(w in STOP_WORDS for w in found) >= PROSE * max(1, len(found)) else None
 
 
 def _spread(rows: list[Block], labels: list[bool | None], otherwise: bool) -> list[bool]:

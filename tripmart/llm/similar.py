@@ -18,15 +18,17 @@ from tripmart.llm.text import small, stored
 #: Words that a task gathers before it sends their shingles on.
 CHUNK_WORDS = 1 << 20
 #: UTF-8 bytes of text for each group of shingles that is counted in one task, and the fewest groups.
-GROUP_BYTES, GROUPS = 32 << 20, 32
+GROUP_BYTES, GROUPS = 8 << 20, 32
 #: A shingle is hot from so many texts on. There are at most so many hot ones, or hotter ones count.
 HOT_TEXTS, MOST_HOT = 1000, 1 << 20
 #: Shared shingles that a pair may have to show at most before its texts are compared.
 DEEPEST = 8
 #: Comparing so many shingles costs as much as looking up one text in a list.
 PER_LOOKUP = 20
-#: Candidate pairs for each row of the index up to which all are compared at once.
-PAIRS_PER_ROW = 8
+#: Texts, and shingles in them, that one task compares with as many others.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 22
+#: Shingles whose texts are counted together.
+COLUMNS = 4096
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -44,6 +46,10 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     on: each text goes so deep that its lists and the comparisons after them cost least, and a
     pair is compared once it shares as many as the shallower of the two asks for. No pair is
     missed, and shingles in very many texts are used only by texts with hardly any others.
+
+    The texts of one list are compared by the task of its most connected text, which gathers
+    them from all such lists once. Large families are cut into blocks, and each two blocks
+    give no more links than it takes to join their similar texts, never all pairs.
     """
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     texts = documents.select(key, F.xxhash64(key, text).alias("mark"), F.col(text).alias("text"))
@@ -57,11 +63,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     hot = _hot_shingles(seen.where("repeated is not null"))
     index = stored(_index(texts, nodes, hot, max(GROUPS, -(-size // GROUP_BYTES)), shingle_words, percent), "shingle-index")
-    asked = small(index.select("node").distinct().join(nodes, "node").select("mark"))
-    sets = stored(texts.join(asked, "mark").mapInArrow(
-        lambda batches: _sets(batches, shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "compared-sets")
+    families = stored(_families(index), "families")
+    asked = small(families.select("node").distinct().join(nodes, "node").select("mark"))
+    sets = texts.join(asked, "mark").mapInArrow(
+        lambda batches: _sets(batches, shingle_words), "node long, shingles array<long>").dropDuplicates(["node"])
 
-    roots = components(_links(index, sets, percent))
+    roots = components(_links(families, index.join(sets, "node"), percent))
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
     return rooted.join(names, "root", "left").select(
@@ -128,7 +135,8 @@ def _hot_shingles(repeated: DataFrame) -> Broadcast:
 
 
 def _index(texts: DataFrame, nodes: DataFrame, hot: Broadcast, groups: int, length: int, percent: int) -> DataFrame:
-    """``token``, ``node``, ``level``, ``depth``, ``n``: the shingles by which each text is found."""
+    """For each text that may have a similar one: ``node``, ``n``, ``depth``, and the shingles by
+    which it is found, ``tokens`` and their ``levels``."""
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "shingles", "owners", "hot"]
         chunk, owners, known, size = [], [], set(), 0
@@ -175,10 +183,12 @@ def _index(texts: DataFrame, nodes: DataFrame, hot: Broadcast, groups: int, leng
             return pa.table({"node": unpacked(group["owners"], np.int64), "shingles": group["shingles"],
                              "times": pa.array(times, pa.binary()), "hot": group["hot"]})
         values, owners = unpacked(group["shingles"], np.uint64), unpacked(group["owners"], np.int64)
-        _, place, times = np.unique(values, return_inverse=True, return_counts=True)
-        many = times[place] > 1
+        # Only what occurs twice is looked at closely.
+        order = np.argsort(values, kind="stable")
+        same = np.append(values[order[1:]] == values[order[:-1]], False)
+        order = order[same | np.append(False, same[:-1])]
         # Copies of one set from several chunks are one text.
-        pairs = np.unique(np.rec.fromarrays([values[many], owners[many]], names="value,owner"))
+        pairs = np.unique(np.rec.fromarrays([values[order], owners[order]], names="value,owner"))
         _, place, times = np.unique(pairs["value"], return_inverse=True, return_counts=True)
         many = times[place] > 1
         values, owners, times = pairs["value"][many], pairs["owner"][many], times[place][many]
@@ -189,21 +199,23 @@ def _index(texts: DataFrame, nodes: DataFrame, hot: Broadcast, groups: int, leng
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[] for _ in range(5)]
+            rows = []
             for node, n, n_hot, values, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 values, times = np.frombuffer(b"".join(values), np.uint64), np.frombuffer(b"".join(times), np.int64)
-                token, level, depth = _first_shingles(values, times, _found(values, hot.value[0]) >= 0, n, n_hot, percent)
-                for column, value in zip(columns, (token.view(np.int64), node, level, depth, n), strict=True):
-                    column.append(np.broadcast_to(np.asarray(value, np.int64), len(token)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                             names=["token", "node", "level", "depth", "n"])
+                tokens, levels, depth = _first_shingles(values, times, _found(values, hot.value[0]) >= 0, n, n_hot, percent)
+                if len(tokens):
+                    rows.append((node, n, depth, tokens.view(np.int64), levels))
+            if rows:
+                node, n, depth, tokens, levels = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (node, n, depth)), _lists(tokens), _lists(levels)],
+                                                 names=["node", "n", "depth", "tokens", "levels"])
 
     shared = (texts.select("text").mapInArrow(share, "part long, shingles binary, owners binary, hot long")
               .groupBy("part").applyInArrow(meet, "node long, shingles binary, times binary, hot long")
               .groupBy("node").agg(F.max("hot").alias("hot"), F.collect_list("shingles").alias("shingles"),
                                    F.collect_list("times").alias("times")))
     return (shared.join(nodes, "node").select("node", "n", "hot", "shingles", "times")
-            .mapInArrow(chosen, "token long, node long, level long, depth long, n long"))
+            .mapInArrow(chosen, "node long, n long, depth long, tokens array<long>, levels array<long>"))
 
 
 def _spare(n: int, percent: int) -> int:
@@ -245,55 +257,85 @@ def _first_shingles(values: np.ndarray, times: np.ndarray, hot: np.ndarray, n: i
     return values[level <= depth], level[level <= depth], depth
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(text.as_py(), length) for text in batch.column(2)]
-        offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()),
-                                          pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+        yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _lists([s.view(np.int64) for s in sets])],
                                          names=["node", "shingles"])
 
 
-def _links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all similar texts.
-
-    In a large group of near copies nearly all pairs are similar, and far fewer links tell
-    as much. So as long as the lists promise very many pairs, each list first has its texts
-    compared with one of them only, and then only pairs that are still apart remain."""
-    spark = index.sparkSession
-    links, before = spark.createDataFrame([], "a long, b long"), None
-    roots = spark.createDataFrame([], "node long, root long")
-    while True:
-        rooted = index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        middle = F.min(F.struct(F.xxhash64("node", F.lit(str(before))), "node"))["node"]
-        lists = rooted.groupBy("token").agg(middle.alias("middle"), F.min("root").alias("low"), F.max("root").alias("high"))
-        apart = stored(rooted.join(lists.where("low < high"), "token").drop("low", "high"), "open-lists")
-        held = apart.groupBy("token", "root").agg(F.count("*").cast("double").alias("n"))
-        rows, pairs = held.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).agg(
-            F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
-        if not pairs or pairs <= PAIRS_PER_ROW * rows or before and pairs > 0.9 * before:
-            break
-        before = pairs
-        near = _similar(apart.where("node <> middle").select(F.col("node").alias("a"), F.col("middle").alias("b")), sets, percent)
-        links = stored(links.unionByName(near), "similar-pairs")
-        roots = components(links)
-
-    one, other = (apart.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "level", "depth", "n")])
-                  for side in "ab")
-    asked = F.least("depth_a", "depth_b")
-    pairs = (one.join(other, "token").where("node_a < node_b and root_a <> root_b")
-             .where(F.greatest("level_a", "level_b") <= asked)
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("shared"), F.first(asked).alias("asked"))
-             .where("shared >= asked"))
-    return links.unionByName(_similar(pairs.select("a", "b"), sets, percent))
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs whose sets have enough in common."""
-    both = (pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"))
-    common = F.size(F.array_intersect("one", "other"))
-    return both.withColumn("common", common).where(
-        100 * F.col("common") >= percent * (F.size("one") + F.size("other") - F.col("common"))).select("a", "b")
+def _families(index: DataFrame) -> DataFrame:
+    """``family``, ``node``, ``n``: texts that share a list. All lists with the same most connected
+    text make one family, so near copies, which share very many lists, are in few families."""
+    lists = index.select("node", "n", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
+    first = lists.groupBy("token").agg(F.min(F.struct(-F.col("held"), "node"))["node"].alias("family"), F.count("*").alias("texts"))
+    return lists.join(first.where("texts > 1"), "token").select("family", "node", "n").distinct()
+
+
+def _links(families: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar texts."""
+    blocks = families.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    # Every block meets every other one of its family, and itself.
+    cells = (families.select("family", "node").join(blocks, "family")
+             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("node", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return cells.join(texts, "node").groupBy("family", "low", "high").applyInArrow(
+        lambda cell: _compared(cell, percent), "a long, b long")
+
+
+def _compared(cell: pa.Table, percent: int) -> pa.Table:
+    """Links that join the similar texts of two blocks, or of one with itself."""
+    columns = {name: cell[name].combine_chunks() for name in ("tokens", "levels", "shingles")}
+    node, n, depth, block = (cell[c].to_numpy() for c in ("node", "n", "depth", "block"))
+    owner = np.repeat(np.arange(len(node)), np.diff(columns["tokens"].offsets.to_numpy()))
+    tokens, levels = (columns[c].flatten().to_numpy() for c in ("tokens", "levels"))
+    asked, enough = np.minimum.outer(depth, depth), np.zeros((len(node), len(node)), bool)
+    for d in np.unique(depth):
+        enough |= (asked == d) & (_common(tokens[levels <= d], owner[levels <= d], len(node)) >= d)
+    enough &= 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
+    if cell["low"][0] != cell["high"][0]:
+        enough &= block[:, None] != block
+    np.fill_diagonal(enough, False)
+
+    left = np.flatnonzero(enough.any(1))
+    sizes = np.diff(columns["shingles"].offsets.to_numpy())
+    place = np.full(len(node), -1)
+    place[left] = np.arange(len(left))
+    owner = np.repeat(place, sizes)
+    both = _common(columns["shingles"].flatten().to_numpy()[owner >= 0], owner[owner >= 0], len(left))
+    similar = enough[np.ix_(left, left)] & (100 * both >= percent * (np.add.outer(n[left], n[left]) - both))
+    a, b = _forest(similar)
+    return pa.table({"a": node[left][a], "b": node[left][b]})
+
+
+def _common(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of ``n`` owners have in common."""
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner, total = column[order], owner[order], np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((n, COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
+
+
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of linked rows, links from all its rows to one of them."""
+    root = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        new = np.array([first]) if root[first] < 0 else np.zeros(0, int)
+        while len(new):
+            root[new] = first
+            new = np.flatnonzero(linked[new].any(0) & (root < 0))
+    others = np.flatnonzero(root != np.arange(len(root)))
+    return others, root[others]

@@ -15,16 +15,20 @@ from tripmart.llm.text import stored
 
 #: The most labelled texts to learn from.
 MOST_TEXTS = 20_000
-#: Words compressed together.
-WINDOW_WORDS = 8
+#: Words compressed together, and the most bytes that a window may be asked to save.
+WINDOW_WORDS, MOST_SAVED = 5, 8
+#: Windows without any saving that are added to each text, so that one hit in a short text is not all of it.
+CALM = 10
 #: Lengths of the word beginnings that are compared between the classes, besides whole words.
 BEGINNINGS = range(4, 9)
 #: Log-likelihood ratio from which a piece of text can be typical of toxic texts, and the
-#: toxic texts without any better piece that it must be in.
-TYPICAL, EXPLAINS = 12, 3
+#: toxic texts short of better pieces that it must be in; a text needs so many.
+TYPICAL, EXPLAINS, NEEDED = 12, 3, 4
 #: Times as common in toxic texts as in ordinary ones that it must be.
 MORE_OFTEN = 8
-DICTIONARY_BYTES = 8000
+#: Other pieces that may share half of its texts with a piece; more of them show copies of one text.
+COMPANIONS = 2
+DICTIONARY_BYTES = 32_000
 FORMAT = dict(write_content_size=0, write_checksum=0, write_dict_id=0, min_match=5,
               strategy=zstandard.STRATEGY_LAZY2, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
 
@@ -34,31 +38,39 @@ class Dictionaries:
     so that the difference in compressed length shows toxic pieces alone."""
 
     def __init__(self, ordinary: str, toxic: str):
-        self.ordinary, self.toxic, self.limit = ordinary.encode(), toxic.encode(), 3.0
+        self.ordinary, self.toxic = ordinary.encode(), toxic.encode()
+        self.enough, self.limit = 1, 1.0
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "pair"}
 
-    def saved(self, text: str | None) -> int:
-        """Bytes that the toxic dictionary saves over all windows of the text."""
+    def saving(self, text: str | None) -> np.ndarray:
+        """The share of windows in which the toxic dictionary saves 1, 2 ... bytes or more. A
+        share does not grow with the length of a text."""
         if not hasattr(self, "pair"):
             self.pair = _compressor(self.ordinary), _compressor(self.toxic + self.ordinary)
         ordinary, toxic = self.pair
-        words, total = (text or "").lower().split(), 0
+        words, saved = (text or "").lower().split(), []
         for i in range(0, len(words), WINDOW_WORDS):
             window = f" {' '.join(words[i:i + WINDOW_WORDS])} ".encode()
-            total += len(ordinary.compress(window)) - len(toxic.compress(window))
-        return max(0, total)
-
-    def calibrate(self, saved: np.ndarray, toxic: np.ndarray) -> None:
-        """Sets the limit that tells the labelled texts apart best."""
-        limits = np.arange(1, 65)
-        right = [((saved >= x) == toxic).sum() for x in limits]
-        self.limit = float(limits[int(np.argmax(right))])
+            saved.append(len(ordinary.compress(window)) - len(toxic.compress(window)))
+        return (np.array(saved)[:, None] >= np.arange(1, MOST_SAVED + 1)).sum(0) / (len(saved) + CALM) if saved else np.zeros(MOST_SAVED)
+
+    def calibrate(self, shares: np.ndarray, toxic: np.ndarray) -> None:
+        """Sets how much a window must save, and in what share of windows, by what tells the
+        labelled texts apart best."""
+        best = -1
+        for enough, column in enumerate(shares.T):
+            limits = np.unique(column[column > 0])
+            # Texts at or above each limit that are toxic, and those below it that are not.
+            above = np.sort(column[toxic]), np.sort(column[~toxic])
+            right = len(above[0]) - np.searchsorted(above[0], limits) + np.searchsorted(above[1], limits)
+            if len(limits) and right.max() > best:
+                best, self.enough, self.limit = right.max(), enough, float(limits[int(np.argmax(right))])
 
     def score(self, text: str | None) -> float:
-        saved = self.saved(text) if self.toxic else 0
-        return saved / (saved + self.limit)
+        share = float(self.saving(text)[self.enough]) if self.toxic else 0.0
+        return share / (share + self.limit)
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Dictionaries:
@@ -93,11 +105,11 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     typical = _typical(telling, toxic_n, ordinary_n)
     order = {piece: i for i, piece in enumerate(typical)}
     inside = F.pandas_udf(lambda texts: pd.Series([sorted(order[p] for p in _pieces(t) if p in order) for t in texts]), "array<int>")
-    held = [set(r[0]) for r in rows.where("toxic").select(inside("text")).collect()]
+    held = [r[0] for r in rows.where("toxic").select(inside("text")).collect()]
     model = Dictionaries("".join(reversed(common["piece"].tolist()))[-DICTIONARY_BYTES:], _explaining(typical, held))
-    saved = F.pandas_udf(lambda texts: pd.Series([model.saved(t) for t in texts]), "long")
-    seen = rows.select(saved("text").alias("saved"), "toxic").toPandas()
-    model.calibrate(seen["saved"].to_numpy(), seen["toxic"].to_numpy())
+    saving = F.pandas_udf(lambda texts: pd.Series([model.saving(t) for t in texts]), "array<double>")
+    seen = rows.select(saving("text").alias("saving"), "toxic").toPandas()
+    model.calibrate(np.stack(seen["saving"]), seen["toxic"].to_numpy())
     return model
 
 
@@ -123,19 +135,29 @@ def _typical(counts: pd.DataFrame, toxic: int, ordinary: int) -> list[str]:
     return found.sort_values(["ratio", "length", "piece"], ascending=[False, True, True])["piece"].tolist()
 
 
-def _explaining(typical: list[str], held: list[set[int]]) -> str:
-    """The pieces that toxic texts need; ``held`` has the numbers of those in each text.
-    Words that only come along, as in copies of one toxic text, explain no further text."""
-    chosen = []
-    texts: dict[int, set[int]] = {}
+def _explaining(typical: list[str], held: list[list[int]]) -> str:
+    """The pieces that toxic texts need; ``held`` has the numbers of those in each text. Each
+    piece must add to texts that have few so far. Pieces that always come with the same others
+    are those of one toxic text with copies and say nothing about further texts."""
+    texts: list[set[int]] = [set() for _ in typical]
     for text, inside in enumerate(held):
         for i in inside:
-            texts.setdefault(i, set()).add(text)
-    left = set(range(len(held)))
-    for i, piece in enumerate(typical):
-        if len(new := texts.get(i, set()) & left) >= EXPLAINS:
+            texts[i].add(text)
+
+    def same_word(a: str, b: str) -> bool:
+        return a.startswith(b.rstrip()) or b.startswith(a.rstrip())
+
+    chosen, short = [], [NEEDED] * len(held)
+    for piece, own in zip(typical, texts, strict=True):
+        new = [text for text in own if short[text]]
+        if len(new) < EXPLAINS or any(same_word(piece, c) for c in chosen):
+            continue
+        companions = sum(2 * len(own & other) > len(own | other) and not same_word(piece, name)
+                         for name, other in zip(typical, texts, strict=True))
+        if companions <= COMPANIONS:
             chosen.append(piece)
-            left -= new
+            for text in new:
+                short[text] -= 1
     return "".join(reversed(chosen))[-DICTIONARY_BYTES:]
 
 
