@@ -6,6 +6,8 @@ other tables, and returns a DataFrame. Between stages the documents are written
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,32 @@ from tripmart.llm.phrases import without_benchmark
 from tripmart.llm.simhash import one_of_each
 from tripmart.llm.text import stored
 
+OWN = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, whose further columns it gets under other names, so that
+    they can't clash with those that it adds. A column that it adds replaces one of that name."""
+    names = {c: f"_further_{i}" for i, c in enumerate(docs.columns) if c not in OWN}
+    done = step(docs.withColumnsRenamed(names))
+    replaced = [new for old, new in names.items() if old in done.columns]
+    return done.drop(*replaced).withColumnsRenamed({new: old for old, new in names.items()})
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and those that fit none of the languages of the corpus."""
     models = learn_languages(docs)
-    return with_language(docs, models).where("language.accepted").drop("language")
+    return keeping_columns(docs, lambda d: with_language(d, models).where("language.accepted").drop("language"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deletes runs of lines that stand earlier in the corpus; documents made up of nothing
     else go, all others stay."""
-    kept = without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    def shorten(d: DataFrame) -> DataFrame:
+        kept = without_repeated_lines(d).where("n_removed = 0 or trim(text) <> ''")
+        return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*d.columns)
+
+    return keeping_columns(docs, shorten)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings the sources to their target weights: a piece of text for each slot of the mix."""
-    return mix_texts(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return keeping_columns(docs, lambda d: mix_texts(d).withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 STAGES = [
