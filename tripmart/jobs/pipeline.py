@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tripmart import schemas
 from tripmart.jobs import landing
 from tripmart.operators import spatial
-from tripmart.operators.rows import with_row_ids
+from tripmart.operators.rows import dense_row_ids, with_row_ids
 from tripmart.plans import pairs
 from tripmart.plans.inputs import load
 from tripmart.session import scratch_path
@@ -219,8 +219,8 @@ def _month_filter(c, month: str):
 
 def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     """Lands one calendar month into tables partitioned by ``source_month``, replacing
-    only that month's partitions (dynamic partition overwrite). Ids restart from a
-    month-derived base, so a rerun writes the same rows with the same ids. Rejected bike
+    only that month's partitions (dynamic partition overwrite). Ids count on without gaps from
+    a base of the month's own, so months never share ids and a rerun gives the same ones. Rejected bike
     rows go to the month's quarantine if their start names it or names no month at all."""
     spark = wh.spark
     i = load(spark, folder)
@@ -228,7 +228,7 @@ def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     tag = F.lit(month).alias("source_month")
     weather = landing.weather_rows(i.raw_weather).landed
     weather = weather.filter(_month_filter(F.col("date"), month))
-    weather = with_row_ids(weather, "weather_id", base).select(
+    weather = dense_row_ids(weather, "weather_id", base).select(
         *[f.name for f in schemas.LANDING_WEATHER.fields], tag)
     split = landing.bike_rows(i.raw_bike, i.index)
     named = F.regexp_extract("started_at", r"^\d{4}-\d{2}(?=-)", 0)
@@ -237,13 +237,14 @@ def ingest_month_into(wh: Warehouse, folder: str, month: str) -> DataFrame:
     bike = split.landed.filter(
         _month_filter(F.col("started_at"), month)).select("*", tag)
     taxi = landing.taxi_rows(i.raw_taxi).filter(_month_filter(F.col("tpep_pickup_datetime"), month))
-    taxi = with_row_ids(taxi, "yellowtaxi_trip_id", base).select(
+    taxi = dense_row_ids(taxi, "yellowtaxi_trip_id", base).select(
         *[f.name for f in schemas.LANDING_TAXI.fields], tag)
     for df, table in ((weather, "weather"), (bike, "citibike"), (taxi, "yellow_taxi")):
         wh.overwrite(df, "landing", table, partition_by=["source_month"], only_written=True)
     counts = []
     for table in ("weather", "citibike", "yellow_taxi"):
-        counts.append(wh.read("landing", table).filter(F.col("source_month") == month)
+        schema = T.StructType([*schemas.LANDING_TABLES[table].fields, T.StructField("source_month", T.StringType())])
+        counts.append(wh.read("landing", table, schema).filter(F.col("source_month") == month)
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), F.lit(month).alias("source_month"),
                               "row_count"))

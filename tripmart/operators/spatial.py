@@ -35,6 +35,9 @@ DEFAULT_CELL_DEG = 1.0 / 256.0
 # Largest index, in estimated bytes, that is shipped to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Most distinct trip endpoints that are shipped to every executor (about 60 MB).
+MOST_BROADCAST_POINTS = 1_000_000
+
 _OFFSET = 1 << 20
 
 
@@ -146,9 +149,25 @@ def with_zone_id(df: DataFrame, index: GridIndex, lng: str, lat: str, out: str)
 
 
 def assign_trip_zones(bike: DataFrame, index: GridIndex) -> DataFrame:
-    """Start and end region of every bike row, looked up independently (left joins)."""
-    out = with_zone_id(bike, index, "start_lng", "start_lat", "start_region")
-    return with_zone_id(out, index, "end_lng", "end_lat", "end_region")
+    """Start and end region of every bike row.
+
+    Most trips begin and end at stations, so each distinct point is looked up once and its zone
+    joined back. The points are broadcast if they are counted to be few. Rows of a stream
+    are looked up one by one."""
+    if bike.isStreaming:
+        out = with_zone_id(bike, index, "start_lng", "start_lat", "start_region")
+        return with_zone_id(out, index, "end_lng", "end_lat", "end_region")
+    ends = F.array(*[F.struct(F.col(f"{end}_lng").alias("lng"), F.col(f"{end}_lat").alias("lat")) for end in ("start", "end")])
+    points = bike.select(F.explode(ends).alias("p")).select("p.*").where("lng is not null and lat is not null").distinct()
+    # A fixed number of partitions, or the few bytes of all points would go to one task.
+    points = points.repartition(max(bike.sparkSession.sparkContext.defaultParallelism, 1))
+    checkpoint_root(bike.sparkSession)
+    zones = with_zone_id(points, index, "lng", "lat", "region").where("region is not null").checkpoint()
+    few = zones.count() <= MOST_BROADCAST_POINTS
+    for end in ("start", "end"):
+        side = zones.select(F.col("lng").alias(f"{end}_lng"), F.col("lat").alias(f"{end}_lat"), F.col("region").alias(f"{end}_region"))
+        bike = bike.join(F.broadcast(side) if few else side, [f"{end}_lng", f"{end}_lat"], "left")
+    return bike
 
 
 def spatial_join_all_matches(bike: DataFrame, index: GridIndex) -> DataFrame:

@@ -20,7 +20,7 @@ from tripmart import schemas
 from tripmart.jobs import landing
 from tripmart.operators import spatial
 from tripmart.operators.rows import with_row_ids
-from tripmart.session import checkpoint_root
+from tripmart.session import scratch_path
 from tripmart.sources import raw
 
 _INDEXES: dict[tuple[int, str], spatial.GridIndex] = {}
@@ -67,11 +67,12 @@ class Inputs:
     def bike(self) -> DataFrame:
         """Landed bike rows (times, duration, zones), repeats kept.
 
-        Materialised once (checkpointed to the shared checkpoint folder), as the landing
-        table would be: analyses refer to these rows several times, and each reference
+        Written once as Parquet under the shared checkpoint folder, as the landing table
+        would be: analyses refer to these rows several times, each time to a few columns, and
         would otherwise repeat the polygon tests."""
-        checkpoint_root(self.spark)
-        return self.bike_split.landed.checkpoint(eager=True)
+        path = scratch_path(self.spark, "landed-bike")
+        self.bike_split.landed.write.parquet(path)
+        return self.spark.read.schema(schemas.LANDING_BIKE).parquet(path)
 
     @cached_property
     def bike_timed(self) -> DataFrame:

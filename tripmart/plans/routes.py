@@ -219,9 +219,9 @@ def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     Values are first counted per (keys, value), a map-side-combined aggregation whose
     output per group is bounded by the number of distinct values; a running count over
-    those distinct values then locates the middle one(s)."""
-    hist = values.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("c"))
+    those distinct values then locates the middle one(s). A group without values has a NULL
+    median."""
+    hist = values.groupBy(*keys, value).agg(F.count(value).alias("c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn(
         "n", F.sum("c").over(Window.partitionBy(*keys)))
@@ -234,14 +234,11 @@ def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def route_median_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median bike and taxi duration per route and their difference."""
-    values = _duration_values(spark, folder)
-    routes = values.select(*ROUTE).distinct()
-    med = exact_medians(values, [*ROUTE, "mode"], "duration")
-    b = med.filter(F.col("mode") == "bike").select(*ROUTE, F.col("median").alias("bike_median"))
-    t = med.filter(F.col("mode") == "taxi").select(*ROUTE, F.col("median").alias("taxi_median"))
-    j = routes.join(b, ROUTE, "left").join(t, ROUTE, "left")
-    return j.select(*_route_cols(), "bike_median", "taxi_median",
-                    (F.col("bike_median") - F.col("taxi_median")).alias("median_gap"))
+    med = exact_medians(_duration_values(spark, folder), [*ROUTE, "mode"], "duration")
+    both = med.groupBy(*ROUTE).agg(*[F.max(F.when(F.col("mode") == mode, F.col("median"))).alias(f"{mode}_median")
+                                     for mode in ("bike", "taxi")])
+    return both.select(*_route_cols(), "bike_median", "taxi_median",
+                       (F.col("bike_median") - F.col("taxi_median")).alias("median_gap"))
 
 
 def route_duration_quantiles_approx(spark: SparkSession, folder: str,

@@ -70,7 +70,8 @@ def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily weather CSV files (one or many, header row, any column order, optional
-    byte-order mark) as (DATE text, AWND, PRCP, TAVG doubles); empty fields are NULL.
+    byte-order mark) as (DATE text, AWND, PRCP, TAVG doubles); empty fields are NULL, and a
+    value that is no number fails the read.
 
     Spark applies one header to every file of a scan, so files are grouped by their own
     header line and each group is scanned separately; the groups are few."""
@@ -84,7 +85,7 @@ def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
         cols = []
         for f in schemas.RAW_WEATHER.fields:
             c = F.col(f"`{by_name[f.name.upper()]}`")
-            cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
+            cols.append((c if isinstance(f.dataType, T.StringType) else F.nullif(F.trim(c), F.lit("")).cast(f.dataType)).alias(f.name))
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
     if out is None:
