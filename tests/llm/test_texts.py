@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import chat
 from tripmart.llm.fingerprints import anchors, fingerprint, likeness
-from tripmart.llm.language import learn_languages, with_language
+from tripmart.llm.language import learn_languages, text_runs, with_language
 from tripmart.llm.mixing import mix_plan, mix_texts
 from tripmart.llm.pages import main_text, with_main_text
 from tripmart.llm.phrases import phrase_matches, windows, without_benchmark, words_hit
@@ -159,6 +159,7 @@ def test_language_of_held_out_texts(spark):
     known = spark.createDataFrame([(text(x, 40), x) for x in ("en", "de") * 60] + [(None, "en"), ("x", None)], "text string, lang string")
     models = learn_languages(known)
     rows = [(text("en", 9), "en"), (text("de", 9), "de"), (text("de", 20_000), "de"), (None, "und"), ("12 !", "und"), ("", "und"), ("😀", "und")]
+    assert len(text_runs("𠀀𠀁 😀")) == 5 and len(text_runs("😀 1")) == 0
     got = with_language(spark.createDataFrame(rows, "text string, want string"), models).collect()
     assert [r.language.lang for r in got] == [r.want for r in got]
     assert [r.language.accepted for r in got] == [True] * 3 + [False] * 4

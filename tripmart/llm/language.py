@@ -16,8 +16,8 @@ from tripmart.llm.text import stored
 ORDER = 4
 #: Runs times languages up to which models are held in memory; larger ones stay tables.
 MOST_HELD = 8_000_000
-#: Characters scored at once.
-PIECE = 1 << 18
+#: Characters scored at once, and characters gathered before their runs are counted.
+PIECE, GATHERED = 1 << 18, 1 << 22
 UNKNOWN = "und"
 
 
@@ -160,6 +160,10 @@ def text_runs(text: str | None) -> np.ndarray:
     Letters are lower-cased; whatever stands between them counts as one space."""
     codes = np.frombuffer((text or "").lower().encode("utf-16-le"), np.uint16)
     letters = LETTER[codes]
+    high = np.flatnonzero((codes >= 0xD800) & (codes < 0xDC00))
+    if len(high):  # characters in two parts, such as rare Chinese ones
+        points = (codes[high].astype(np.int64) - 0xD800 << 10) + codes[high + 1] - 0xDC00 + 0x10000
+        letters[high] = letters[high + 1] = [chr(p).isalpha() for p in points]
     if not letters.any():
         return np.zeros(0, np.uint64)
     codes = np.concatenate([[32] * (ORDER - 1), np.where(letters, codes, 32), [32]]).astype(np.uint64)
@@ -222,16 +226,24 @@ def _run_counts(texts: DataFrame) -> DataFrame:
     text; tasks send sums, so a key and run can come more than once."""
     key = texts.schema[0]
 
+    def counted(gathered: dict[str | int, list[np.ndarray]], field: pa.Field) -> Iterator[pa.RecordBatch]:
+        for name, runs in gathered.items():
+            found, n = np.unique(np.concatenate(runs), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(found), field.type), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
+                names=[field.name, "run", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gathered: dict[str | int, list[np.ndarray]] = {}
+            gathered, size = {}, 0
             for name, value in zip(*batch.columns, strict=True):
-                gathered.setdefault(name.as_py(), []).append(text_runs(value.as_py()))
-            for name, runs in gathered.items():
-                found, n = np.unique(np.concatenate(runs), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(found), batch.schema[0].type), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
-                    names=[batch.schema[0].name, "run", "n"])
+                runs = text_runs(value.as_py())
+                gathered.setdefault(name.as_py(), []).append(runs)
+                size += len(runs)
+                if size >= GATHERED:
+                    yield from counted(gathered, batch.schema[0])
+                    gathered, size = {}, 0
+            yield from counted(gathered, batch.schema[0])
 
     return texts.mapInArrow(count, f"`{key.name}` {key.dataType.simpleString()}, run long, n long")
 
