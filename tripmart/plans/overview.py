@@ -39,7 +39,7 @@ def stations(bike: DataFrame, index: spatial.GridIndex) -> DataFrame:
                                          F.count(F.lit(1)).alias("endpoints"))
     named = ends.groupBy("station_id", "name").agg(F.count("name").alias("n")).groupBy("station_id").agg(
         F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name")))["name"].alias("station_name"), F.count("name").alias("names"))
-    places = [exact_medians(ends, ["station_id"], c).withColumnRenamed("median", c) for c in ("lat", "lng")]
+    places = [exact_medians(ends, ["station_id"], c, keep_empty=True).withColumnRenamed("median", c) for c in ("lat", "lng")]
     whole = use.join(named, "station_id").join(places[0], "station_id").join(places[1], "station_id")
     return spatial.with_zone_id(whole, index, "lng", "lat", "zone").select(
         "station_id", "station_name", "names", "lat", "lng", "zone", "first_date", "last_date", "endpoints")

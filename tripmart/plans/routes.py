@@ -214,14 +214,15 @@ def _duration_values(spark: SparkSession, folder: str) -> DataFrame:
     return bikes.unionByName(taxis)
 
 
-def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def exact_medians(values: DataFrame, keys: list[str], value: str, keep_empty: bool = False) -> DataFrame:
     """Exact median of ``value`` per ``keys`` without gathering any group in one place.
 
     Values are first counted per (keys, value), a map-side-combined aggregation whose
     output per group is bounded by the number of distinct values; a running count over
-    those distinct values then locates the middle one(s). A group without values has a NULL
-    median."""
-    hist = values.groupBy(*keys, value).agg(F.count(value).alias("c"))
+    those distinct values then locates the middle one(s). Groups without any value are left
+    out, or have a NULL median with ``keep_empty``."""
+    given = values if keep_empty else values.filter(F.col(value).isNotNull())
+    hist = given.groupBy(*keys, value).agg(F.count(value).alias("c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn(
         "n", F.sum("c").over(Window.partitionBy(*keys)))
@@ -234,7 +235,7 @@ def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def route_median_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median bike and taxi duration per route and their difference."""
-    med = exact_medians(_duration_values(spark, folder), [*ROUTE, "mode"], "duration")
+    med = exact_medians(_duration_values(spark, folder), [*ROUTE, "mode"], "duration", keep_empty=True)
     both = med.groupBy(*ROUTE).agg(*[F.max(F.when(F.col("mode") == mode, F.col("median"))).alias(f"{mode}_median")
                                      for mode in ("bike", "taxi")])
     return both.select(*_route_cols(), "bike_median", "taxi_median",
