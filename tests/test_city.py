@@ -13,6 +13,7 @@ from tripmart.plans.inputs import load
 from tripmart.session import scratch_path
 from tripmart.sinks.warehouse import Warehouse
 from tripmart.sources import files, raw
+from tripmart.streaming import jobs as streams
 
 LONG_NAME = "The zone whose name is far too long for the landing table"
 
@@ -78,6 +79,10 @@ def test_bike_trips_land(spark, city, ingest):
     assert got.where("ride_id = 'B'").first().started_at == datetime(2023, 2, 2, 9)
 
 
+def test_bike_trips_stream_from_a_folder_of_parts(spark, city):
+    assert rows_of(streams.stream_bike_ingest(spark, city), "*") == rows_of(pipeline.ingest_bike_trips(spark, city), "*")
+
+
 def test_dimensions_hold_each_landed_row_once(warehouse):
     read = lambda t: warehouse.read("mart", t, schemas.MART_TABLES[t][0])
     assert rows_of(read("date_time"), "time_id") == [(date(2023, 2, 1),), (date(2023, 2, 2),)]
