@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.jobs import pipeline
+from tripmart.operators import spatial
 from tripmart.plans import checks, maps
 from tripmart.plans.inputs import load
 from tripmart.session import scratch_path
@@ -110,6 +111,15 @@ def test_key_checks_find_the_planted_faults(spark, city):
     assert {o[0] for o in orphans} == {"start_locationID", "end_locationID"} and {"3" in o for o in orphans} == {True}
 
 
+def test_each_endpoint_is_looked_up_once(spark, city, monkeypatch):
+    looked_up, lookup = [], spatial.with_zone_matches
+    monkeypatch.setattr(spatial, "with_zone_matches", lambda df, *a: looked_up.append(df.count()) or lookup(df, *a))
+    got = maps.spatial_join_all_matches(spark, city)
+    assert looked_up == [4]
+    assert Counter((r.endpoint, r.OBJECTID, r.LocationID) for r in got.collect()) == {
+        ("start", 1, 1): 6, ("start", 3, 3): 1, ("end", 2, 2): 4, ("end", 3, 3): 1, ("end", 1, 1): 2}
+
+
 def test_map_layers(spark, city):
     corners = rows_of(maps.zone_outlines(spark, city).where("OBJECTID = 2"), "ring", "seq", "lng", "lat")
     assert corners == [(0, 0, 1.0, 0.0), (0, 1, 1.0, 1.0), (0, 2, 2.0, 1.0), (0, 3, 2.0, 0.0), (0, 4, 1.0, 0.0)]
