@@ -104,3 +104,9 @@ def test_forecast_beats_the_mean_of_each_hour(spark):
     usual = Counter((z, t.hour) for z, t in rows if t < start + timedelta(days=35))
     error = sum((r.predicted - r.trips) ** 2 for r in got)
     assert error < 0.5 * sum((usual[r.zone, r.hour.hour] / 35 - r.trips) ** 2 for r in got)
+
+
+def test_nearest_in_time_reads_each_row_of_a_slice_once(spark, small):
+    # A frame that reaches from the current row to the end takes time with the square of a slice's rows.
+    plan = traffic.nearest_taxi_trip(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

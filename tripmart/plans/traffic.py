@@ -37,18 +37,19 @@ def nearest_in_time(rows: DataFrame, others: DataFrame, keys: list[str], at: str
     both = mine.unionByName(theirs, allowMissingColumns=True)
 
     slices = both.groupBy(*keys, "_slice").agg(F.min("_other").alias("_first"), F.max("_other").alias("_last"))
-    order = Window.partitionBy(*keys).orderBy("_slice")
+    # All frames end at the current row, and those that look ahead run backwards: a frame that
+    # begins there and reaches to the end is read again for every row.
+    earlier, later = (Window.partitionBy(*keys).orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in ("_slice", F.desc("_slice")))
     edges = slices.select(
-        *keys, "_slice", F.last("_last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.first("_first", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+        *keys, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_before"),
+        F.last("_first", ignorenulls=True).over(later).alias("_after"))
 
     # Rows of one moment are peers, so an entry of the same moment counts both ways.
-    moment = Window.partitionBy(*keys, "_slice").orderBy("_at")
-    upto = moment.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    onward = moment.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    upto, onward = (Window.partitionBy(*keys, "_slice").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                    for o in ("_at", F.desc("_at")))
     merged = (both.join(edges, [*keys, "_slice"])
               .withColumn("earlier", F.coalesce(F.last("_other", ignorenulls=True).over(upto), F.col("_before")))
-              .withColumn("later", F.coalesce(F.first("_other", ignorenulls=True).over(onward), F.col("_after"))))
+              .withColumn("later", F.coalesce(F.last("_other", ignorenulls=True).over(onward), F.col("_after"))))
     return merged.where("_row is not null").select("_row.*", "earlier", "later")
 
 
