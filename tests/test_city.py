@@ -84,6 +84,12 @@ def test_bike_trips_stream_from_a_folder_of_parts(spark, city):
     assert rows_of(streams.stream_bike_ingest(spark, city), "*") == rows_of(pipeline.ingest_bike_trips(spark, city), "*")
 
 
+def test_hours_stream_from_a_folder_of_parts(spark, city):
+    assert rows_of(streams.stream_hourly_zone_counts(spark, city), "*") == sorted(
+        [(datetime(2023, 2, 1, 8), 1, 3), (datetime(2023, 2, 1, 10), None, 1), (datetime(2023, 2, 2, 9), 3, 1),
+         (datetime(2023, 2, 3, 9), 1, 1)], key=str)
+
+
 def test_dimensions_hold_each_landed_row_once(warehouse):
     read = lambda t: warehouse.read("mart", t, schemas.MART_TABLES[t][0])
     assert rows_of(read("date_time"), "time_id") == [(date(2023, 2, 1),), (date(2023, 2, 2),)]
