@@ -90,6 +90,10 @@ def test_hours_stream_from_a_folder_of_parts(spark, city):
          (datetime(2023, 2, 3, 9), 1, 1)], key=str)
 
 
+def test_late_trips_stream_from_a_folder_of_parts(spark, city):
+    assert rows_of(streams.stream_late_trip_report(spark, city), "ride_id", "late_minutes") == [("E", 2820.0), ("F", 2820.0)]
+
+
 def test_dimensions_hold_each_landed_row_once(warehouse):
     read = lambda t: warehouse.read("mart", t, schemas.MART_TABLES[t][0])
     assert rows_of(read("date_time"), "time_id") == [(date(2023, 2, 1),), (date(2023, 2, 2),)]
