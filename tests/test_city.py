@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.jobs import pipeline
 from tripmart.operators import spatial
-from tripmart.plans import checks, maps
+from tripmart.plans import checks, maps, routes
 from tripmart.plans.inputs import load
 from tripmart.session import scratch_path
 from tripmart.sinks.warehouse import Warehouse
@@ -94,6 +94,10 @@ def test_late_trips_stream_from_a_folder_of_parts(spark, city):
     assert rows_of(streams.stream_late_trip_report(spark, city), "ride_id", "late_minutes") == [("E", 2820.0), ("F", 2820.0)]
 
 
+def test_route_gaps_stream_from_folders_of_parts(spark, city):
+    assert rows_of(streams.stream_route_gap(spark, city), "*") == rows_of(routes.route_avg_duration_diff(spark, city), "*")
+
+
 def test_dimensions_hold_each_landed_row_once(warehouse):
     read = lambda t: warehouse.read("mart", t, schemas.MART_TABLES[t][0])
     assert rows_of(read("date_time"), "time_id") == [(date(2023, 2, 1),), (date(2023, 2, 2),)]
