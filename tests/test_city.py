@@ -98,6 +98,12 @@ def test_route_gaps_stream_from_folders_of_parts(spark, city):
     assert rows_of(streams.stream_route_gap(spark, city), "*") == rows_of(routes.route_avg_duration_diff(spark, city), "*")
 
 
+def test_taxi_trips_stream_from_a_folder_of_parts(spark, city):
+    columns, got = schemas.LANDING_TAXI.names[1:], streams.stream_taxi_ingest(spark, city)
+    assert rows_of(got, *columns) == rows_of(pipeline.ingest_taxi_trips(spark, city), *columns)
+    assert got.select("yellowtaxi_trip_id").distinct().count() == 3
+
+
 def test_dimensions_hold_each_landed_row_once(warehouse):
     read = lambda t: warehouse.read("mart", t, schemas.MART_TABLES[t][0])
     assert rows_of(read("date_time"), "time_id") == [(date(2023, 2, 1),), (date(2023, 2, 2),)]
