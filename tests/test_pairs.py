@@ -46,6 +46,18 @@ def example(spark):
     return b, t, w
 
 
+@pytest.mark.parametrize("stored_by", ["time_id", "source_month"])
+def test_a_write_by_partition_does_not_sort_the_pairs(example, stored_by):
+    b, t, w = example
+    taxis = pairs.taxi_side(t, F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("source_month"))
+    fact = pairs.fact_pairs(pairs.bike_side(b, w).drop("PRCP"), taxis, stored_by=stored_by)
+    written = fact.sortWithinPartitions(stored_by)  # what a partitioned write asks for
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    above, join, below = plan.partition("HashJoin")
+    assert join and "Sort [" not in above and f"Sort [{stored_by}#" in below
+    assert written.count() == 5
+
+
 def test_fact_rows_match_hand_computation(example):
     b, t, w = example
     fact = pairs.trip_fact(b, t, w, pairs_per_task=1)
